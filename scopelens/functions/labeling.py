@@ -75,7 +75,7 @@ def excerpt(
     """
     lowered = F.lower(text)
     p = find_anchor(lowered, keywords)["offset"]
-    brk = F.locate("\n\n", lowered, p + window + 1)  # 1-based, 0 when absent
+    brk = F.position(F.lit("\n\n"), lowered, p + window + 1)  # 1-based, 0 when absent
     end = F.when(brk > 0, brk - 1).otherwise(p + window)
     anchored = F.substring(strip(F.substring(text, p + 1, F.greatest(end - p, F.lit(0)))), 1, cap)
     head = F.when(F.length(text) > cap, F.concat(strip(F.substring(text, 1, cap)), F.lit("..."))).otherwise(strip(text))

@@ -54,8 +54,8 @@ def balanced_draws(df: DataFrame, key: str = "row_id", label: str = "label", lab
     raises an error naming it when the plan runs.
     """
     spark = df.sparkSession
-    n_all = df.select(F.count(F.lit(1))).scalar()
-    t = F.least(F.floor(n_all / 2), F.lit(cap)).cast("long")
+    n_all = df.count()
+    t = min(n_all // 2, cap)
     # At most ``cap`` rows per class are ever needed: a literal rank bound lets
     # Spark keep only the top rows of each class per partition before shuffling.
     ranked = (df.select(key, label, draw_key(seed, F.col(key)).alias("_h"))
@@ -65,14 +65,27 @@ def balanced_draws(df: DataFrame, key: str = "row_id", label: str = "label", lab
     counts = counts.select(label, F.when(F.col("n").isNull() | (F.col("n") == 0),
                                          F.raise_error(F.concat(F.lit("class "), F.col(label).cast("string"),
                                                                 F.lit(" has no rows")))).otherwise(F.col("n")).alias("n"))
-    draws = spark.range(1, cap + 1).select(F.col("id").cast("int").alias("draw"))
-    # Both sides are bounded by the label list and the cap.
-    plan = counts.join(draws, F.col("draw") <= F.lit(cap))
-    plan = plan.where(F.col("draw") <= t).withColumn(
+    if t == 0:
+        draw_numbers = F.array().cast("array<int>")
+    else:
+        draw_numbers = F.sequence(F.lit(1), F.lit(t))
+    # One row per (label, draw): bounded by the label list times the cap.
+    plan = counts.select(label, "n", F.explode(draw_numbers).alias("draw"))
+    plan = plan.withColumn(
         "rank", F.when(F.col("n") >= t, F.col("draw").cast("long"))
         .otherwise(F.pmod(draw_key(seed, F.col(label), F.col("draw")), F.col("n")) + 1))
     return plan.join(ranked.select(label, "rank", key), [label, "rank"]).select(
-        F.col(label).cast("int").alias(label), "draw", key)
+        F.col(label).cast("int").alias(label), F.col("draw").cast("int").alias("draw"), key)
+
+
+def balanced_dataset(rows: DataFrame, key: str = "row_id", label: str = "label", seed: int = 42,
+                     cap: int = config.CLASS_CAP,
+                     columns=("company_name", "exchange", "year", "text_excerpt", "label", "original_filename")) -> DataFrame:
+    """The balanced draws of ``balanced_draws`` with their rows, in a seeded
+    random order (a hash of seed, key and draw number)."""
+    draws = balanced_draws(rows, key=key, label=label, cap=cap, seed=seed)
+    picked = draws.join(rows.drop(label), key)
+    return picked.orderBy(draw_key(seed + 1, F.col(key), F.col("draw")), key, "draw").select(*columns)
 
 
 def undersample(df: DataFrame, key: str = "row_id", label: str = "label", seed: int = 42,
