@@ -108,3 +108,153 @@ def build_balanced_dataset(spark: SparkSession, tables: str, seed: int = 42,
 
 
 BALANCED_COLUMNS = ("company_name", "exchange", "year", "text_excerpt", "label", "original_filename")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ---
+
+# Unicode white space as Python's str.isspace() sees it, as an RE2 class.
+WHITE_SPACE_RE2 = (r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+                   r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+
+
+def strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{WHITE_SPACE_RE2}+|{WHITE_SPACE_RE2}+$', '', 'g')"
+
+
+def lower_sql(expr: str) -> str:
+    """Full lower-casing: DuckDB maps U+0130 to one character, Unicode to two."""
+    return f"lower(replace({expr}, 'İ', 'i̇'))"
+
+
+def flag_sql(expr: str, phrases) -> str:
+    return "(" + " OR ".join(f"contains({expr}, '{p}')" for p in phrases) + ")"
+
+
+def rule_sql(excerpt: str) -> tuple[str, str]:
+    """(label, reason) SQL expressions of the labelling rule on an excerpt."""
+    low = f"lower(coalesce({excerpt}, ''))"
+    f = {name: flag_sql(low, phrases) for name, phrases in config.KEYWORD_LEXICON.items()}
+    current = f"({f['scope3']} AND ({f['reporting']} OR {f['environmental']}) AND NOT {f['future']})"
+    reason = (f"CASE WHEN {current} THEN 'scope3_current' "
+              f"WHEN ({f['scope1']} OR {f['scope2']}) AND NOT {f['scope3']} THEN 'scope12_only' "
+              f"WHEN NOT ({f['scope1']} OR {f['scope2']} OR {f['scope3']}) THEN 'no_scope' ELSE 'ambiguous' END")
+    return f"CAST(CASE WHEN {current} THEN 1 ELSE 0 END AS INTEGER)", reason
+
+
+_P1 = r"([A-Z]+)_([A-Z]+)_([0-9]{4})\.txt"
+_P2 = r"report_([0-9]+)_([A-Z]+)_([0-9]{4})\.txt"
+
+
+def _meta_sql(i1: int, i2: int) -> str:
+    return (f"CASE WHEN regexp_matches(file_name, '{_P1}') THEN regexp_extract(file_name, '{_P1}', {i1}) "
+            f"WHEN regexp_matches(file_name, '{_P2}') THEN {'' if i2 != 1 else chr(39) + 'UNK_' + chr(39) + ' || '}"
+            f"regexp_extract(file_name, '{_P2}', {i2}) ELSE 'Unknown' END")
+
+
+METADATA_COLUMNS_SQL = (f"{_meta_sql(1, 1)} AS company_name, {_meta_sql(2, 2)} AS exchange, "
+                        f"{_meta_sql(3, 3)} AS year")
+LISTING_EXCHANGE_SQL = (f"CASE WHEN regexp_matches(file_name, '{_P1}') THEN regexp_extract(file_name, '{_P1}', 1) "
+                        f"WHEN regexp_matches(file_name, '{_P2}') THEN regexp_extract(file_name, '{_P2}', 2) "
+                        f"ELSE 'Unknown' END")
+
+_ANCHOR_SQL = "CASE " + " ".join(f"WHEN instr(low, '{k}') > 0 THEN '{k}'" for k in config.ANCHOR_KEYWORDS) + " END"
+
+
+def excerpt_sql(text: str = "text", low: str = "low", p: str = "p") -> str:
+    nn = "chr(10) || chr(10)"
+    k = f"instr(substr({low}, {p} + {config.EXCERPT_WINDOW + 1}), {nn})"
+    end = f"CASE WHEN {k} > 0 THEN {p} + {config.EXCERPT_WINDOW} + {k} - 1 ELSE {p} + {config.EXCERPT_WINDOW} END"
+    cap = config.EXCERPT_CAP
+    return (f"CASE WHEN {p} IS NOT NULL THEN left({strip_sql(f'substr({text}, {p} + 1, {end} - {p})')}, {cap}) "
+            f"WHEN length({text}) > {cap} THEN {strip_sql(f'left({text}, {cap})')} || '...' "
+            f"ELSE {strip_sql(text)} END")
+
+
+_FILES_CTE = r"""files AS (
+  SELECT path, file_name, content FROM (
+    SELECT *, regexp_extract(path, '[^/]*$') AS file_name,
+           row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, content DESC) AS rn
+    FROM text_files) WHERE rn = 1 AND ends_with(file_name, '.txt')),
+decoded AS (
+  SELECT path, file_name, regexp_replace(try(decode(content)), '\r\n?', chr(10), 'g') AS text FROM files)"""
+
+_TEXTS_CTE = f"""{_FILES_CTE},
+lowered AS (SELECT path, file_name, text, {lower_sql('text')} AS low FROM decoded WHERE text IS NOT NULL),
+anchored AS (SELECT *, {_ANCHOR_SQL} AS anchor FROM lowered),
+positioned AS (SELECT *, CAST(instr(low, anchor) - 1 AS BIGINT) AS p FROM anchored),
+excerpted AS (SELECT path, file_name, anchor, p, {excerpt_sql()} AS text_excerpt FROM positioned)"""
+
+_LABEL, _REASON = rule_sql("text_excerpt")
+
+_LABELLED_CTE = f"""{_TEXTS_CTE},
+labelled AS (
+  SELECT path, {METADATA_COLUMNS_SQL}, text_excerpt, {_LABEL} AS label, {_REASON} AS reason,
+         replace(file_name, '.txt', '') AS original_filename, {LISTING_EXCHANGE_SQL} AS listing_exchange
+  FROM excerpted)"""
+
+READ_TEXT_FILES_SQL = f"""WITH {_FILES_CTE}
+SELECT path, file_name, text, CASE WHEN text IS NULL THEN 'invalid_utf8' END AS error FROM decoded"""
+
+CHECK_MINIMUM_FILES_SQL = f"""SELECT CAST(count(DISTINCT path) AS BIGINT) AS files_found, CAST({config.MIN_FILES} AS INTEGER) AS minimum,
+       count(DISTINCT path) >= {config.MIN_FILES} AS passed
+FROM text_files WHERE ends_with(regexp_extract(path, '[^/]*$'), '.txt')"""
+
+PARSE_REPORT_METADATA_SQL = f"""SELECT path, file_name, {METADATA_COLUMNS_SQL} FROM (
+  SELECT DISTINCT path, regexp_extract(path, '[^/]*$') AS file_name FROM text_files
+  WHERE ends_with(regexp_extract(path, '[^/]*$'), '.txt'))"""
+
+FIND_EXCERPT_ANCHOR_SQL = f"WITH {_TEXTS_CTE} SELECT path, anchor, p AS anchor_offset FROM positioned"
+
+EXTRACT_EXCERPTS_SQL = f"WITH {_TEXTS_CTE} SELECT path, text_excerpt FROM excerpted"
+
+LABEL_REPORT_FILES_SQL = f"""WITH {_LABELLED_CTE}
+SELECT path, company_name, exchange, year, text_excerpt, label, reason, original_filename FROM labelled"""
+
+DISCLOSURE_COUNTS_BY_EXCHANGE_YEAR_SQL = f"""WITH {_LABELLED_CTE}
+SELECT listing_exchange, year, label, reason, CAST(count(*) AS BIGINT) AS reports
+FROM labelled GROUP BY ALL"""
+
+FIRST_DISCLOSURE_YEAR_BY_COMPANY_SQL = f"""WITH {_LABELLED_CTE}
+SELECT company_name, exchange, CAST(count(DISTINCT year) AS BIGINT) AS years_seen,
+       CAST(count(DISTINCT CASE WHEN label = 1 THEN year END) AS BIGINT) AS disclosing_years,
+       CAST(min(CASE WHEN label = 1 THEN CAST(year AS INTEGER) END) AS INTEGER) AS first_year
+FROM labelled WHERE regexp_matches(year, '^[0-9]{{4}}$') GROUP BY company_name, exchange"""
+
+_KEPT_PAGES_CTE = """kept AS (
+  SELECT file_name, page_no, text FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name, page_no
+                                 ORDER BY extracted_at DESC, text DESC NULLS LAST) AS rn
+    FROM report_pages) WHERE rn = 1)"""
+
+_ASSEMBLED_CTE = f"""{_KEPT_PAGES_CTE},
+assembled AS (
+  SELECT CASE WHEN contains(file_name, '.') THEN regexp_replace(file_name, '\\.[^.]*$', '') ELSE file_name END
+           || '.txt' AS file_name,
+         file_name AS source_file, CAST(count(*) AS BIGINT) AS pages,
+         string_agg(coalesce(text, '') || chr(10), '' ORDER BY page_no) AS text
+  FROM kept GROUP BY file_name)"""
+
+ASSEMBLE_REPORT_TEXTS_SQL = f"WITH {_ASSEMBLED_CTE} SELECT file_name, source_file, pages, text FROM assembled"
+
+PAGE_EXTRACTION_QUALITY_SQL = f"""WITH {_KEPT_PAGES_CTE},
+per_doc AS (
+  SELECT file_name, CAST(count(*) AS BIGINT) AS pages,
+         CAST(count(*) FILTER (WHERE text IS NULL) AS BIGINT) AS null_pages,
+         CAST(count(*) FILTER (WHERE regexp_matches(text, '^{WHITE_SPACE_RE2}*$')) AS BIGINT) AS blank_pages,
+         CAST(coalesce(sum(length(text)), 0) AS BIGINT) AS chars
+  FROM kept GROUP BY file_name),
+all_rows AS (
+  SELECT file_name, count(*) AS n, min(extracted_at) AS first_extracted_at, max(extracted_at) AS last_extracted_at
+  FROM report_pages GROUP BY file_name)
+SELECT d.file_name, pages, null_pages, blank_pages, chars, CAST(n - pages AS BIGINT) AS duplicate_rows,
+       first_extracted_at, last_extracted_at
+FROM per_doc d JOIN all_rows a ON d.file_name = a.file_name"""
+
+DISCLOSURE_COUNTS_FROM_PAGES_SQL = f"""WITH {_ASSEMBLED_CTE},
+lowered AS (SELECT source_file AS path, file_name, text, {lower_sql('text')} AS low FROM assembled),
+anchored AS (SELECT *, {_ANCHOR_SQL} AS anchor FROM lowered),
+positioned AS (SELECT *, CAST(instr(low, anchor) - 1 AS BIGINT) AS p FROM anchored),
+excerpted AS (SELECT path, file_name, {excerpt_sql()} AS text_excerpt FROM positioned)
+SELECT {LISTING_EXCHANGE_SQL} AS listing_exchange, {_meta_sql(3, 3)} AS year, {_LABEL} AS label,
+       {_REASON} AS reason, CAST(count(*) AS BIGINT) AS reports
+FROM excerpted GROUP BY ALL"""
