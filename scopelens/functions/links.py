@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import html
 import html.entities
+import json
 from functools import reduce
 from typing import Iterable
 
@@ -22,12 +23,10 @@ ENTITY = r"&(?:#[0-9]{1,8};?|#[xX][0-9a-fA-F]{1,8};?|[A-Za-z][A-Za-z0-9]{0,31};?
 
 
 def _named_entity_map() -> Column:
-    """Literal map from entity name (with or without ';') to its text, built
-    from the standard library's HTML5 entity table."""
-    pairs = []
-    for name, text in html.entities.html5.items():
-        pairs.extend((F.lit(name), F.lit(text)))
-    return F.create_map(*pairs)
+    """Map from entity name (with or without ';') to its text, from the
+    standard library's HTML5 entity table. It is one JSON literal, which the
+    optimizer folds into a constant map, so plans stay small."""
+    return F.from_json(F.lit(json.dumps(html.entities.html5)), "map<string,string>")
 
 
 def _numeric_fixups() -> tuple[Column, set[int]]:
