@@ -19,7 +19,7 @@ A_TAG = r"""(?is)<a(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*>"""
 # The href attribute inside a tag: double-quoted, single-quoted or bare.
 HREF_ATTR = r"""(?is)[\s"'/]href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
 # A character reference as HTML decodes it in attribute values.
-ENTITY = r"&(?:#[0-9]{1,8};?|#[xX][0-9a-fA-F]{1,8};?|[A-Za-z][A-Za-z0-9]{0,31};?)"
+ENTITY = r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[^\t\n\f <&#;]{1,32};?)"
 
 
 def _named_entity_map() -> Column:
@@ -41,20 +41,36 @@ def _numeric_fixups() -> tuple[Column, set[int]]:
 
 
 def _decode_reference(ref: Column) -> Column:
-    """Text of one character reference such as '&amp;', '&#47;' or '&#x2F;'."""
-    body = F.regexp_replace(ref, r"^&#?[xX]?|;$", "")
+    """Text of one character reference such as '&amp;', '&#47;' or '&#x2F;'.
+
+    Numeric references: C1 and NUL fix-ups, U+FFFD for surrogates and values
+    above U+10FFFF, nothing for the code points HTML drops. Named ones: the
+    whole name if it is an entity, else its longest prefix (two characters
+    or more) that is one, followed by the rest; otherwise kept as written.
+    """
     is_hex = ref.rlike(r"^&#[xX]")
     is_dec = ref.rlike(r"^&#[0-9]")
-    cp = F.when(is_hex, F.conv(body, 16, 10).cast("long")).when(is_dec, body.cast("long"))
+    digits = F.regexp_replace(F.regexp_replace(ref, r"^&#[xX]?|;$", ""), r"^0+(?=.)", "")
+    too_big = F.when(is_hex, F.length(digits) > 6).otherwise(F.length(digits) > 7)
+    cp = F.when(too_big, F.lit(0x110000)).when(is_hex, F.conv(digits, 16, 10).cast("long")).otherwise(
+        digits.cast("long"))
     fixes, dropped = _numeric_fixups()
     as_char = F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
     numeric = (
         F.when(fixes[cp].isNotNull(), fixes[cp])
-        .when((cp >= 0xD800) & (cp <= 0xDFFF) | (cp > 0x10FFFF), F.lit("�"))
+        .when((cp >= 0xD800) & (cp <= 0xDFFF) | (cp > 0x10FFFF), F.lit("\ufffd"))
         .when(cp.isin(*sorted(dropped)) if dropped else F.lit(False), F.lit(""))
         .otherwise(as_char)
     )
-    named = F.coalesce(_named_entity_map()[F.substring(ref, 2, 64)], ref)
+    entities = _named_entity_map()
+    name = F.substring(ref, 2, 64)
+    prefixes = F.filter(
+        F.transform(F.sequence(F.length(name) - 1, F.lit(2), F.lit(-1)), lambda i: F.substring(name, 1, i)),
+        lambda p: entities[p].isNotNull())
+    best = F.when(F.length(name) > 2, F.try_element_at(prefixes, F.lit(1)))
+    named = F.coalesce(entities[name],
+                       F.concat(entities[best], F.substring(name, F.length(best) + 1, 64)),
+                       ref)
     return F.when(is_hex | is_dec, numeric).otherwise(named)
 
 

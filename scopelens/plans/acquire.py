@@ -5,7 +5,6 @@ and ``report_pages`` tables."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scopelens.operators import crawl, downloads
 from scopelens.operators.extraction import extract_pages, optional_pdf_extractor

@@ -227,9 +227,10 @@ def score_reports_with_saved_model(spark: SparkSession, tables: str, model_path:
     and the winner saved first; the scores always come from the loaded copy."""
     if model_path is None:
         _s, _m, model_path, _best = train_and_select(spark, tables, families=FAMILIES)
-    if not os.path.exists(model_path) and "://" not in model_path:
-        raise FileNotFoundError(f"no saved model at {model_path}")
-    model = PipelineModel.load(model_path)
+    try:
+        model = PipelineModel.load(model_path)
+    except Exception as exc:
+        raise FileNotFoundError(f"no saved model at {model_path}") from exc
     rows = reports.label_report_files(spark, tables).select("path", "text_excerpt")
     out = model.transform(rows)
     prob = (vector_to_array("probability")[1] if "probability" in out.columns else F.lit(None).cast("double"))
