@@ -59,22 +59,18 @@ def find_anchor(lowered: Column, keywords: Sequence[str] = config.ANCHOR_KEYWORD
     return F.struct(anchor.alias("anchor"), (pos - 1).cast("long").alias("offset"))
 
 
-def excerpt(
-    text: Column,
-    keywords: Sequence[str] = config.ANCHOR_KEYWORDS,
-    window: int = config.EXCERPT_WINDOW,
-    cap: int = config.EXCERPT_CAP,
-) -> Column:
-    """Keyword-anchored excerpt of a text.
-
-    With an anchor at offset p (in the lower-cased text): the end is the first
-    blank line ('\\n\\n') at or after p + window, else p + window; the slice of
-    the original text is stripped, then cut to ``cap`` characters. Without an
-    anchor: text longer than ``cap`` gives its first ``cap`` characters
-    stripped plus '...', shorter text is only stripped.
+def excerpt_at(text: Column, lowered: Column, offset: Column, window: int = config.EXCERPT_WINDOW,
+               cap: int = config.EXCERPT_CAP) -> Column:
+    """Keyword-anchored excerpt given the lower-cased text and the anchor's
+    0-based offset in it (null when there is no anchor).
+
+    With an anchor at offset p: the end is the first blank line ('\\n\\n')
+    of the lower-cased text at or after p + window, else p + window; the
+    slice of the original text is stripped, then cut to ``cap`` characters.
+    Without an anchor: text longer than ``cap`` gives its first ``cap``
+    characters stripped plus '...', shorter text is only stripped.
     """
-    lowered = F.lower(text)
-    p = find_anchor(lowered, keywords)["offset"]
+    p = offset
     brk = F.position(F.lit("\n\n"), lowered, p + window + 1)  # 1-based, 0 when absent
     end = F.when(brk > 0, brk - 1).otherwise(p + window)
     anchored = F.substring(strip(F.substring(text, p + 1, F.greatest(end - p, F.lit(0)))), 1, cap)
@@ -82,16 +78,61 @@ def excerpt(
     return F.when(p.isNotNull(), anchored).otherwise(head)
 
 
-def keyword_flags(excerpt_text: Column, lexicon: Mapping[str, Sequence[str]] = config.KEYWORD_LEXICON) -> Column:
-    """Struct of booleans, one per lexicon entry: any phrase is a substring of
-    the lower-cased excerpt (null reads as empty)."""
-    low = F.lower(F.coalesce(excerpt_text, F.lit("")))
+def excerpt(
+    text: Column,
+    keywords: Sequence[str] = config.ANCHOR_KEYWORDS,
+    window: int = config.EXCERPT_WINDOW,
+    cap: int = config.EXCERPT_CAP,
+) -> Column:
+    """Keyword-anchored excerpt of a text as one expression (see
+    ``excerpt_at``; ``with_excerpt`` computes the same in stages)."""
+    lowered = F.lower(text)
+    return excerpt_at(text, lowered, find_anchor(lowered, keywords)["offset"], window, cap)
+
+
+def with_excerpt(df, text: str = "text", out: str = "text_excerpt",
+                 keywords: Sequence[str] = config.ANCHOR_KEYWORDS, window: int = config.EXCERPT_WINDOW,
+                 cap: int = config.EXCERPT_CAP, keep_anchor: bool = False):
+    """Adds ``out`` (and ``anchor``/``anchor_offset`` with ``keep_anchor``).
+
+    The lower-cased text and the anchor are separate projections, each used
+    several times by the next, so Spark computes each once per row instead of
+    repeating them inside the excerpt's conditional branches."""
+    staged = df.withColumn("_low", F.lower(F.col(text)))
+    staged = staged.withColumn("_a", find_anchor(F.col("_low"), keywords))
+    staged = staged.withColumn(out, excerpt_at(F.col(text), F.col("_low"), F.col("_a.offset"), window, cap))
+    if keep_anchor:
+        staged = staged.withColumn("anchor", F.col("_a.anchor")).withColumn("anchor_offset", F.col("_a.offset"))
+    return staged.drop("_low", "_a")
+
+
+def with_rule_label(df, excerpt_col: str = "text_excerpt",
+                    lexicon: Mapping[str, Sequence[str]] = config.KEYWORD_LEXICON, flags_col: str | None = None):
+    """Adds ``label`` and ``reason`` (and the flags struct as ``flags_col``).
+    The lower-cased excerpt is its own projection, read by every flag."""
+    staged = df.withColumn("_le", F.lower(F.coalesce(F.col(excerpt_col), F.lit(""))))
+    staged = staged.withColumn("_f", flags_on_lowered(F.col("_le"), lexicon))
+    staged = staged.withColumn("_r", rule_label(F.col("_f")))
+    staged = staged.withColumn("label", F.col("_r.label")).withColumn("reason", F.col("_r.reason"))
+    if flags_col:
+        staged = staged.withColumn(flags_col, F.col("_f"))
+    return staged.drop("_le", "_f", "_r")
+
+
+def flags_on_lowered(low: Column, lexicon: Mapping[str, Sequence[str]] = config.KEYWORD_LEXICON) -> Column:
+    """Struct of booleans, one per lexicon entry, on already lower-cased text."""
     return F.struct(*[
         reduce(lambda a, b: a | b, [low.contains(p) for p in phrases]).alias(name)
         for name, phrases in lexicon.items()
     ])
 
 
+def keyword_flags(excerpt_text: Column, lexicon: Mapping[str, Sequence[str]] = config.KEYWORD_LEXICON) -> Column:
+    """Struct of booleans, one per lexicon entry: any phrase is a substring of
+    the lower-cased excerpt (null reads as empty)."""
+    return flags_on_lowered(F.lower(F.coalesce(excerpt_text, F.lit(""))), lexicon)
+
+
 def rule_label(flags: Column) -> Column:
     """Struct(label, reason) of the four-way disclosure rule; first match wins."""
     s1, s2, s3 = flags["scope1"], flags["scope2"], flags["scope3"]

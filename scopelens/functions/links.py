@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import html
 import html.entities
-import json
+import re
 from functools import reduce
 from typing import Iterable
 
@@ -24,9 +24,13 @@ ENTITY = r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[^\t\n\f <&#;]{1,32};?)"
 
 def _named_entity_map() -> Column:
     """Map from entity name (with or without ';') to its text, from the
-    standard library's HTML5 entity table. It is one JSON literal, which the
-    optimizer folds into a constant map, so plans stay small."""
-    return F.from_json(F.lit(json.dumps(html.entities.html5)), "map<string,string>")
+    standard library's HTML5 entity table. Names and texts travel as two
+    joined string literals that the optimizer folds into one constant map,
+    so plans stay small and rows never rebuild it."""
+    names = list(html.entities.html5)
+    texts = [html.entities.html5[n] for n in names]
+    sep = "\u0001"
+    return F.map_from_arrays(F.split(F.lit(sep.join(names)), sep), F.split(F.lit(sep.join(texts)), sep))
 
 
 def _numeric_fixups() -> tuple[Column, set[int]]:
@@ -107,7 +111,7 @@ def extract_hrefs(page_html: Column) -> Column:
 
 def resolve_link(href: Column, base: str = config.SITE_BASE) -> Column:
     """Site-relative hrefs (leading '/') get the base prefixed; others stay."""
-    return F.when(href.startswith("/"), F.concat(F.lit(base), href)).otherwise(href)
+    return F.regexp_replace(href, r"^/", base.replace("\\", "\\\\").replace("$", "\\$") + "/")
 
 
 def is_company_link(href: Column, marker: str = config.COMPANY_MARKER) -> Column:
@@ -116,7 +120,8 @@ def is_company_link(href: Column, marker: str = config.COMPANY_MARKER) -> Column
 
 
 def names_a_year(url: Column, years: Iterable[int] = config.REPORT_YEARS) -> Column:
-    return reduce(lambda a, b: a | b, [url.contains(str(y)) for y in years])
+    """Any of the years occurs as a substring."""
+    return url.rlike("|".join(re.escape(str(y)) for y in years))
 
 
 def is_report_link(
@@ -126,9 +131,10 @@ def is_report_link(
     years: Iterable[int] = config.REPORT_YEARS,
 ) -> Column:
     """The lower-cased URL ends with the suffix or contains the marker, and a
-    year appears anywhere in it."""
-    low = F.lower(url)
-    return (low.endswith(suffix) | low.contains(marker)) & names_a_year(url, years)
+    year appears anywhere in it. ``(?s)`` and ``\\z`` keep the suffix test
+    exact for URLs holding line breaks."""
+    shape = F.lower(url).rlike(f"(?s){re.escape(suffix)}\\z|{re.escape(marker)}")
+    return shape & names_a_year(url, years)
 
 
 def report_file_name(url: Column) -> Column:

@@ -35,13 +35,14 @@ def ok_pages(crawl: DataFrame) -> DataFrame:
 
 def page_links(pages: DataFrame, base: str = config.SITE_BASE, keep: Iterable[str] = ("page_id", "url")) -> DataFrame:
     """One row per <a href> on each page with non-null HTML: the page's ``keep``
-    columns, the decoded href, its resolved URL and the two link tests."""
-    exploded = pages.where(F.col("html").isNotNull()).select(
-        *keep, F.explode(L.extract_hrefs(F.col("html"))).alias("raw_href"))
-    href = L.decode_entities(F.col("raw_href"))
-    with_href = exploded.select(*keep, href.alias("href"))
+    columns, the decoded href, its resolved URL and the two link tests.
+
+    Hrefs are decoded inside the array before it is exploded, so the
+    decoding runs once per link and later filters test a plain column."""
+    hrefs = F.transform(L.extract_hrefs(F.col("html")), L.decode_entities)
+    exploded = pages.where(F.col("html").isNotNull()).select(*keep, F.explode(hrefs).alias("href"))
     resolved = L.resolve_link(F.col("href"), base)
-    return with_href.select(
+    return exploded.select(
         *keep, "href", resolved.alias("resolved_url"),
         L.is_company_link(F.col("href")).alias("is_company"),
         L.is_report_link(resolved).alias("is_report"))

@@ -67,13 +67,13 @@ def page_extraction_quality(pages: DataFrame) -> DataFrame:
 def label_texts(texts: DataFrame, key: str = "path", layout: str = "as_written") -> DataFrame:
     """One labelled dataset row per text: metadata from the file name, the
     keyword-anchored excerpt, the rule label and reason on that excerpt, and the
-    source name without '.txt'."""
+    source name without '.txt'. One narrow stage: no shuffle, no Python."""
     meta = LB.parse_metadata(F.col("file_name"), layout)
-    step = texts.select(key, "file_name", meta.alias("m"), LB.excerpt(F.col("text")).alias("text_excerpt"))
-    lab = LB.label_excerpt(F.col("text_excerpt"))
+    step = LB.with_excerpt(texts.select(key, "file_name", "text")).drop("text")
+    step = LB.with_rule_label(step)
     return step.select(
-        key, F.col("m.company_name").alias("company_name"), F.col("m.exchange").alias("exchange"),
-        F.col("m.year").alias("year"), "text_excerpt", lab["label"].alias("label"), lab["reason"].alias("reason"),
+        key, meta["company_name"].alias("company_name"), meta["exchange"].alias("exchange"),
+        meta["year"].alias("year"), "text_excerpt", "label", "reason",
         F.replace(F.col("file_name"), F.lit(".txt"), F.lit("")).alias("original_filename"),
         LB.listing_exchange(F.col("file_name")).alias("listing_exchange"))
 

@@ -14,14 +14,20 @@ FLAG_NAMES = tuple(config.KEYWORD_LEXICON)
 
 
 def keyword_flags(excerpts: DataFrame, key: str = "row_id") -> DataFrame:
-    flags = LB.keyword_flags(F.col("text_excerpt"))
-    return excerpts.select(key, flags.alias("f")).select(key, *[F.col(f"f.{n}").alias(n) for n in FLAG_NAMES])
+    staged = excerpts.select(key, F.lower(F.coalesce(F.col("text_excerpt"), F.lit(""))).alias("_le"))
+    flags = LB.flags_on_lowered(F.col("_le"))
+    return staged.select(key, flags.alias("f")).select(key, *[F.col(f"f.{n}").alias(n) for n in FLAG_NAMES])
 
 
 def rule_labels(excerpts: DataFrame, keep=("row_id",)) -> DataFrame:
     """Rule label and reason per excerpt; the stored label is ignored."""
-    lab = LB.label_excerpt(F.col("text_excerpt"))
-    return excerpts.select(*keep, lab["label"].alias("rule_label"), lab["reason"].alias("reason"))
+    staged = LB.with_rule_label(excerpts.select(*keep, "text_excerpt").withColumnRenamed("label", "_stored")
+                                if "label" in keep else excerpts.select(*keep, "text_excerpt"))
+    if "label" in keep:
+        staged = staged.withColumnRenamed("label", "rule_label").withColumnRenamed("_stored", "label")
+    else:
+        staged = staged.withColumnRenamed("label", "rule_label")
+    return staged.select(*keep, "rule_label", "reason")
 
 
 def rule_vs_stored_labels(excerpts: DataFrame) -> DataFrame:
@@ -53,8 +59,8 @@ def excerpt_length_profile(excerpts: DataFrame) -> DataFrame:
 
 
 def keyword_hit_rates_by_year(excerpts: DataFrame) -> DataFrame:
-    flags = LB.keyword_flags(F.col("text_excerpt"))
-    tagged = excerpts.select("year", flags.alias("f"))
+    staged = excerpts.select("year", F.lower(F.coalesce(F.col("text_excerpt"), F.lit(""))).alias("_le"))
+    tagged = staged.select("year", LB.flags_on_lowered(F.col("_le")).alias("f"))
     return tagged.groupBy("year").agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(f"f.{n}")).alias(n) for n in FLAG_NAMES])

@@ -52,13 +52,13 @@ def parse_report_metadata(spark: SparkSession, tables: str) -> DataFrame:
 
 def find_excerpt_anchor(spark: SparkSession, tables: str) -> DataFrame:
     """The keyword anchoring each report's excerpt and its offset."""
-    a = LB.find_anchor(F.lower(F.col("text")))
-    return _texts(spark, tables).select("path", a["anchor"].alias("anchor"), a["offset"].alias("anchor_offset"))
+    staged = LB.with_excerpt(_texts(spark, tables), keep_anchor=True)
+    return staged.select("path", "anchor", "anchor_offset")
 
 
 def extract_excerpts(spark: SparkSession, tables: str) -> DataFrame:
     """The keyword-anchored excerpt of each readable report text."""
-    return _texts(spark, tables).select("path", LB.excerpt(F.col("text")).alias("text_excerpt"))
+    return LB.with_excerpt(_texts(spark, tables)).select("path", "text_excerpt")
 
 
 def label_report_files(spark: SparkSession, tables: str) -> DataFrame:
