@@ -9,12 +9,17 @@ the same global order as sorting the class by (bucket, hash, key).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scopelens import config
 
 BUCKETS = 64
+# Upper bound on rows one ranking task sorts, and on buckets per group.
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 100_000
 
 
 def draw_key(seed: int, *cols) -> F.Column:
@@ -26,14 +31,23 @@ def unit_draw(seed: int, *cols) -> F.Column:
     return F.pmod(F.xxhash64(F.lit(int(seed)), *cols), F.lit(1 << 32)).cast("double") / float(1 << 32)
 
 
-def ranked_within(df: DataFrame, group: str, key: str, seed: int, buckets: int = BUCKETS) -> DataFrame:
+def ranked_within(df: DataFrame, group: str, key: str, seed: int, buckets: int = BUCKETS,
+                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Adds ``rank`` (1-based) ordering each ``group`` by a seeded hash of ``key``,
-    computed per hash bucket plus the bucket's offset."""
+    computed per hash bucket plus the bucket's offset.
+
+    The bucket count grows with the largest group so that no window task
+    ranks more than about ``rows_per_bucket`` rows; the offset table has one
+    row per (group, bucket) and is broadcast."""
     h = draw_key(seed, F.col(key))
-    tagged = df.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
+    tagged = df.withColumn("_h", h)
+    sizes0 = tagged.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per group reaches the driver.
+    largest = sizes0.agg(F.max("_n")).first()[0] or 0
+    b = int(min(MAX_BUCKETS, max(buckets, math.ceil(largest / rows_per_bucket))))
+    tagged = tagged.withColumn("_b", F.pmod(F.col("_h"), F.lit(b)))
     local = tagged.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_b").orderBy("_h", key)))
     sizes = tagged.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per (group, bucket): at most groups x buckets rows.
     offsets = sizes.withColumn(
         "_off", F.sum("_n").over(Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
     joined = local.join(F.broadcast(offsets.select(group, "_b", F.coalesce("_off", F.lit(0)).alias("_off"))), [group, "_b"])
