@@ -134,6 +134,10 @@ def pca_reduce_vectors(spark: SparkSession, tables: str, k: int = 15) -> DataFra
 
 def _network_inputs(spark: SparkSession, tables: str, seed: int = 42):
     tr, va = _labelled_vectors(spark, tables)
+    return _network_inputs_from(tr, va, seed)
+
+
+def _network_inputs_from(tr: DataFrame, va: DataFrame, seed: int = 42):
     pca = NN.fit_pca(tr, 15)
     tr_c = NN.apply_pca(pca, tr).select("row_id", "label", "components")
     va_c = NN.apply_pca(pca, va).select("row_id", "label", "components")
@@ -183,12 +187,24 @@ def _macro_row(pred: DataFrame):
 
 def train_and_select(spark: SparkSession, tables: str, model_dir: str | None = None,
                      families=("logistic", "svm", "network")):
+    """``train_and_select_frames`` over the stored training, validation and
+    vector tables."""
+    vectors = _vectors(spark, tables) if "network" in families else None
+    return train_and_select_frames(spark, _train_text(spark, tables), validation_rows(spark, tables), vectors,
+                                   model_dir, families)
+
+
+def train_and_select_frames(spark: SparkSession, train: DataFrame, val: DataFrame, vectors: DataFrame | None,
+                            model_dir: str | None = None, families=("logistic", "svm", "network")):
     """Fit every family, score the validation set, pick the winner by macro-F1
-    (ties in family order), save the winning text pipeline (or network with
-    its PCA) under ``model_dir``. Returns (summary, per-model metrics, path)."""
+    (ties in family order) and save it under ``model_dir``: a text winner as
+    its whole feature-and-model pipeline, the network with its PCA.
+
+    ``train`` has (row_id, text_excerpt, label, exchange), ``val`` has
+    (row_id, text_excerpt, label), ``vectors`` has (row_id, split,
+    embedding). Returns (summary, per-model metrics, winner path, winner
+    name, validation predictions per model)."""
     model_dir = model_dir or new_work_dir(spark, "training")
-    train = _train_text(spark, tables)
-    val = validation_rows(spark, tables)
     results = {}
     models = {}
     text_families = [f for f in families if f in FAMILIES]
@@ -198,11 +214,13 @@ def train_and_select(spark: SparkSession, tables: str, model_dir: str | None = N
             model = fit_text_model(train, family, tuned[family])
             models[family] = model
             results[family] = _predict_text(model, val, family)
-    if "network" in families:
-        tr, va, pca = _network_inputs(spark, tables)
-        net, _history = NN.train_with_early_stopping(tr, va, "row_id", os.path.join(model_dir, "network_rounds"))
+    if "network" in families and vectors is not None:
+        tr = vectors.where(F.col("split") == "train").join(train.select("row_id", "label"), "row_id")
+        va = vectors.where(F.col("split") == "validation").join(val.select("row_id", "label"), "row_id")
+        tr_u, va_c, pca = _network_inputs_from(tr, va)
+        net, _history = NN.train_with_early_stopping(tr_u, va_c, "row_id", os.path.join(model_dir, "network_rounds"))
         models["network"] = PipelineModel(stages=[pca, net])
-        results["network"] = _network_predictions(net, va)
+        results["network"] = _network_predictions(net, va_c)
     scores = {f: _macro_row(p) for f, p in results.items()}
     best = sorted(scores, key=lambda f: (-scores[f]["f1"], FAMILY_ORDER[f]))[0]
     path = os.path.join(model_dir, "best_model")
@@ -210,15 +228,16 @@ def train_and_select(spark: SparkSession, tables: str, model_dir: str | None = N
     metrics = spark.createDataFrame(
         [(f, float(s["accuracy"]), float(s["precision"]), float(s["recall"]), float(s["f1"])) for f, s in scores.items()],
         "model string, accuracy double, precision double, recall double, f1 double")
-    summary = M.run_summary(train.select("exchange"), metrics.where(F.col("model") == best).drop("model"))
+    exchange = train.select("exchange") if "exchange" in train.columns else train.select(
+        F.lit(None).cast("string").alias("exchange"))
+    summary = M.run_summary(exchange, metrics.where(F.col("model") == best).drop("model"))
     summary = summary.select(F.lit(best).alias("best_model"), *summary.columns)
-    return summary, metrics, path, best
+    return summary, metrics, path, best, results
 
 
 def train_disclosure_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """One-row run summary of the whole learning stage."""
-    summary, _metrics, _path, _best = train_and_select(spark, tables)
-    return summary
+    return train_and_select(spark, tables)[0]
 
 
 def score_reports_with_saved_model(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
@@ -226,7 +245,7 @@ def score_reports_with_saved_model(spark: SparkSession, tables: str, model_path:
     from a saved text model. Without a path, the text families are trained
     and the winner saved first; the scores always come from the loaded copy."""
     if model_path is None:
-        _s, _m, model_path, _best = train_and_select(spark, tables, families=FAMILIES)
+        model_path = train_and_select(spark, tables, families=FAMILIES)[2]
     try:
         model = PipelineModel.load(model_path)
     except Exception as exc:
