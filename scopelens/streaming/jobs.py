@@ -21,12 +21,7 @@ from scopelens.operators import crawl, documents
 from scopelens.operators.downloads import fetch_outcome
 from scopelens.sources import text_files as TF
 from scopelens.sources.tables import new_work_dir, read_table
-from scopelens.streaming.tables import VersionedTable, read_stream, run_available
-
-# Pages are stored by a hash bucket of their file name, so rebuilding the
-# documents a batch touches reads only the buckets they fall in.
-PAGE_BUCKETS = 64
-
+from scopelens.streaming.tables import BucketedTable, VersionedTable, read_stream, run_available
 
 def _folder(spark: SparkSession, work_dir: Optional[str], purpose: str) -> str:
     return work_dir or new_work_dir(spark, purpose)
@@ -88,41 +83,48 @@ def stream_report_links(spark: SparkSession, tables: str, work_dir: Optional[str
 # --- labelled text files ------------------------------------------------------
 
 def stream_label_text_files(spark: SparkSession, tables: str, work_dir: Optional[str] = None,
-                            max_files_per_trigger: Optional[int] = None) -> DataFrame:
+                            max_files_per_trigger: Optional[int] = None, buckets: int = 1024) -> DataFrame:
     """Labelled rows kept current per path as text files land.
 
-    The winner table holds the latest (modified_at, content) per candidate
-    path; each batch merges its rows into it for the paths it touches, then
-    relabels those paths. Winners that are not valid UTF-8 go to the
-    quarantine table instead of the labelled one.
+    Winners (latest modified_at, then greatest content, per candidate path),
+    labelled rows and quarantined files are bucketed tables keyed by path.
+    Each batch reads only the buckets its paths fall in, merges its rows into
+    their winners, relabels those buckets and rewrites just them. Winners
+    that are not valid UTF-8 go to quarantine instead of the labelled table.
     """
     folder = _folder(spark, work_dir, "labelled_files")
-    winners_t = VersionedTable(spark, os.path.join(folder, "winners"))
-    labelled_t = VersionedTable(spark, os.path.join(folder, "labelled"))
-    quarantine_t = VersionedTable(spark, os.path.join(folder, "quarantine"))
+    winners_t = BucketedTable(spark, os.path.join(folder, "winners"), "path", buckets)
+    labelled_t = BucketedTable(spark, os.path.join(folder, "labelled"), "path", buckets)
+    quarantine_t = BucketedTable(spark, os.path.join(folder, "quarantine"), "path", buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if labelled_t.committed(batch_id):
             return
-        new = batch.select("path", "modified_at", "content")
-        old_w = winners_t.current()
-        merged_w = new if old_w is None else old_w.unionByName(new)
-        winners = TF.candidate_files(merged_w).select("path", "modified_at", "content").persist()
-        touched = TF.candidate_files(new).select("path")
-        decoded = TF.decode_files(TF.candidate_files(winners.join(touched, "path", "left_semi")))
-        fresh = documents.label_texts(decoded.where(F.col("error").isNull()).drop("error")).drop("listing_exchange")
-        bad = decoded.where(F.col("error").isNotNull()).select("path", "file_name", "error")
-        old_l, old_q = labelled_t.current(), quarantine_t.current()
-        keep_l = fresh if old_l is None else old_l.join(touched, "path", "left_anti").unionByName(fresh)
-        keep_q = bad if old_q is None else old_q.join(touched, "path", "left_anti").unionByName(bad)
-        winners_t.commit(batch_id, winners)
-        quarantine_t.commit(batch_id, keep_q)
-        labelled_t.commit(batch_id, keep_l)
+        new = (TF.candidate_files(batch.select("path", "modified_at", "content"))
+               .select("path", "modified_at", "content").withColumn("bucket", winners_t.bucket_of()).persist())
+        # One value per touched bucket reaches the driver.
+        touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+        if not touched:
+            new.unpersist()
+            return
+        old = winners_t.read(touched)
+        merged = new if old is None else old.select(*new.columns).unionByName(new)
+        winners = (TF.candidate_files(merged.drop("bucket")).select("path", "modified_at", "content")
+                   .withColumn("bucket", winners_t.bucket_of()).persist())
+        decoded = TF.decode_files(TF.candidate_files(winners.drop("bucket")))
+        labelled = (documents.label_texts(decoded.where(F.col("error").isNull()).drop("error"))
+                    .drop("listing_exchange").withColumn("bucket", labelled_t.bucket_of()))
+        bad = (decoded.where(F.col("error").isNotNull()).select("path", "file_name", "error")
+               .withColumn("bucket", quarantine_t.bucket_of()))
+        winners_t.commit(batch_id, winners, touched)
+        quarantine_t.commit(batch_id, bad, touched)
+        labelled_t.commit(batch_id, labelled, touched)
         winners.unpersist()
+        new.unpersist()
 
     stream = read_stream(spark, tables, "text_files", max_files_per_trigger)
     run_available(stream, os.path.join(folder, "_checkpoint"), handle)
-    current = labelled_t.current()
+    current = labelled_t.read()
     cols = ("path", "company_name", "exchange", "year", "text_excerpt", "label", "reason", "original_filename")
     if current is None:
         return spark.createDataFrame([], ", ".join(f"{c} {'int' if c == 'label' else 'string'}" for c in cols))
@@ -167,17 +169,17 @@ def stream_fetch_outcomes_hourly(spark: SparkSession, tables: str, work_dir: Opt
 # --- assembled report texts ---------------------------------------------------------
 
 def stream_assemble_report_texts(spark: SparkSession, tables: str, work_dir: Optional[str] = None,
-                                 max_files_per_trigger: Optional[int] = None) -> DataFrame:
+                                 max_files_per_trigger: Optional[int] = None, buckets: int = 1024) -> DataFrame:
     """Report texts rebuilt for every document a batch of pages touches.
 
     Pages are appended to a page store partitioned by a hash bucket of the
-    file name; the touched documents are reassembled from all their stored
-    pages and replace their earlier texts.
+    file name. The touched documents are reassembled from all their stored
+    pages, and only the text buckets they fall in are rewritten.
     """
     folder = _folder(spark, work_dir, "report_texts")
     store = os.path.join(folder, "pages")
-    texts_t = VersionedTable(spark, os.path.join(folder, "texts"))
-    bucket = F.pmod(F.xxhash64("file_name"), F.lit(PAGE_BUCKETS)).cast("int")
+    texts_t = BucketedTable(spark, os.path.join(folder, "texts"), "source_file", buckets)
+    bucket = F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if texts_t.committed(batch_id):
@@ -185,21 +187,19 @@ def stream_assemble_report_texts(spark: SparkSession, tables: str, work_dir: Opt
         new = batch.select("file_name", "page_no", "text", "extracted_at").withColumn("bucket", bucket)
         # A replayed batch rewrites the same folder, so the store is idempotent.
         new.write.mode("overwrite").parquet(os.path.join(store, f"batch_id={batch_id}"))
-        touched = new.select("file_name", "bucket").distinct().persist()
-        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-        pages = (spark.read.option("basePath", store).parquet(store).where(F.col("bucket").isin(buckets))
-                 .join(touched.select("file_name"), "file_name", "left_semi"))
+        # One value per touched bucket reaches the driver.
+        touched = [r.bucket for r in spark.read.parquet(os.path.join(store, f"batch_id={batch_id}"))
+                   .select("bucket").distinct().collect()]
+        if not touched:
+            return
+        pages = spark.read.option("basePath", store).parquet(store).where(F.col("bucket").isin(touched))
         rebuilt = documents.assemble_texts(pages.select("file_name", "page_no", "text", "extracted_at"))
-        old = texts_t.current()
-        merged = rebuilt if old is None else old.join(
-            touched.select(F.col("file_name").alias("source_file")), "source_file", "left_anti").unionByName(rebuilt)
-        texts_t.commit(batch_id, merged)
-        touched.unpersist()
+        rebuilt = rebuilt.withColumn("bucket", F.pmod(F.xxhash64("source_file"), F.lit(buckets)).cast("int"))
+        texts_t.commit(batch_id, rebuilt, touched)
 
     stream = read_stream(spark, tables, "report_pages", max_files_per_trigger)
     run_available(stream, os.path.join(folder, "_checkpoint"), handle)
-    current = texts_t.current()
+    current = texts_t.read()
     if current is None:
         return spark.createDataFrame([], "file_name string, source_file string, pages long, text string")
     return current.select("file_name", "source_file", "pages", "text")
-

@@ -66,3 +66,61 @@ def run_available(stream: DataFrame, checkpoint: str, handle: Callable[[DataFram
     query = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
              .foreachBatch(handle).trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+class BucketedTable:
+    """A keyed table split into hash buckets, where a batch rewrites only the
+    buckets it touches.
+
+    Data for bucket ``b`` written by batch ``i`` lives in
+    ``data/batch_id=i/bucket=b``. The manifest lists, per bucket, the batch
+    whose copy is current; each commit writes the touched buckets, then a new
+    manifest version, then the ledger entry. A replayed batch is skipped, and
+    a batch that failed half-way left no manifest entry, so its partial files
+    are never read. Work per batch grows with the touched buckets, not with
+    the whole table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: str, buckets: int = 1024):
+        self.spark = spark
+        self.folder = folder
+        self.key = key
+        self.buckets = buckets
+        self.data = os.path.join(folder, "data")
+        self.manifests = VersionedTable(spark, os.path.join(folder, "manifest"))
+
+    def bucket_of(self, col: str = None):
+        from pyspark.sql import functions as F
+
+        return F.pmod(F.xxhash64(col or self.key), F.lit(self.buckets)).cast("int")
+
+    def committed(self, batch_id: int) -> bool:
+        return self.manifests.committed(batch_id)
+
+    def _pointers(self) -> list:
+        m = self.manifests.current()
+        return [] if m is None else m.collect()
+
+    def read(self, buckets: Optional[list] = None) -> Optional[DataFrame]:
+        """Current rows, of only ``buckets`` when given."""
+        wanted = None if buckets is None else set(buckets)
+        paths = [os.path.join(self.data, f"batch_id={r.batch_id}", f"bucket={r.bucket}")
+                 for r in self._pointers() if wanted is None or r.bucket in wanted]
+        if not paths:
+            return None
+        return self.spark.read.option("basePath", self.data).parquet(*paths).drop("batch_id")
+
+    def commit(self, batch_id: int, rows: DataFrame, touched: list) -> None:
+        """``rows`` are the complete new contents of the ``touched`` buckets
+        (with a ``bucket`` column); a touched bucket without rows is empty."""
+        from pyspark.sql import functions as F
+
+        # At most ``buckets`` values reach the driver.
+        present = {r.bucket for r in rows.select("bucket").distinct().collect()}
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(
+            os.path.join(self.data, f"batch_id={batch_id}"))
+        keep = [(r.bucket, r.batch_id) for r in self._pointers() if r.bucket not in set(touched)]
+        keep += [(b, int(batch_id)) for b in touched if b in present]
+        manifest = self.spark.createDataFrame(keep, "bucket int, batch_id long") if keep else \
+            self.spark.createDataFrame([], "bucket int, batch_id long")
+        self.manifests.commit(batch_id, manifest.select("bucket", F.col("batch_id")))
