@@ -1,18 +1,19 @@
 """Exact Jaccard join of documents over word shingles, as a metric-space join.
 
 Jaccard distance is a metric. The outer pivots are single shingles, ranked with
-frequent ones last and then by hash. All pivots that a document holds are
+from rare to frequent and then by hash. All pivots that a document holds are
 equally near, so its home in this Voronoi diagram is its lowest-ranked shingle.
 Let x' be the k lowest-ranked shingles of x. A document y without any of them
 is at distance 1 from x', and x' is at distance 1 - k/|x| from x; by the triangle
 inequality y then is at least k/|x| away from x. So x is copied to the regions
 of its lowest k > t|x| shingles, and every neighbour within t shares one.
 
-Within a region the documents first meet an inner pivot, one document. What is
-near it forms one component and needs no further comparison with itself. Regions
-that still hold several components are joined again across components, where the
-triangle inequality for the inner pivot and for coarse count vectors rules out
-most pairs before shingle sets are compared exactly.
+Within a region the documents meet an inner pivot, one document, which then
+leaves. Documents linked with it are one component and need no comparison among
+themselves. The rest of the region is joined recursively with new pivots, and
+what then still holds several components is compared across them. Coarse count
+vectors, a contraction of the metric, rule out most pairs before shingle sets are
+compared exactly.
 """
 
 from __future__ import annotations
@@ -29,9 +30,10 @@ WORDS = 5
 PERCENT = 80
 #: Shingles ranked last because a sample of documents shows them often. They
 #: decide the cost and never the result.
-FREQUENT_SHINGLES = 100_000
-SAMPLE_SHARE = 16
+FREQUENT_SHINGLES = 1_000_000
+SAMPLE_SHARE = 8
 SAMPLE_COUNT = 3
+PIVOT_ROUNDS = 3
 
 
 def window_size(n: int, percent: int) -> int:
@@ -65,13 +67,23 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def frequent_shingles(documents: DataFrame, words: int = WORDS) -> np.ndarray:
-    """The most frequent shingles in a fixed share of the documents."""
+def frequent_shingles(documents: DataFrame, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles in a fixed share of the documents, by hash, and their counts."""
     sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_SHARE)) == 0).select("text")
     found = map_rows(sample, lambda: lambda text: [(shingle_set(text, words).view("<i8").tolist(),)], "h array<long>")
     rows = (found.select(F.explode("h").alias("h")).groupBy("h").count().where(F.col("count") >= SAMPLE_COUNT)
-            .orderBy(F.desc("count"), "h").limit(FREQUENT_SHINGLES).select("h").toArrow())
-    return np.sort(rows["h"].to_numpy().astype(np.int64).view(np.uint64))
+            .orderBy(F.desc("count"), "h").limit(FREQUENT_SHINGLES).toArrow())
+    shingles, counts = (rows[c].to_numpy().astype(np.int64) for c in ("h", "count"))
+    order = np.argsort(shingles.view(np.uint64))
+    return shingles.view(np.uint64)[order], counts[order].astype(np.int32)
+
+
+def ranked(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``shingles`` from rare to frequent, then by hash: one order for all documents."""
+    if not len(frequent):
+        return shingles
+    at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
+    return shingles[np.argsort(np.where(frequent[at] == shingles, counts[at], 0), kind="stable")]
 
 
 def profile(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -86,11 +98,9 @@ def profile(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
             own = shingle_set(text, words)
             if not len(own):
                 return [(doc_id, 0, None, None, [])]
-            last = np.isin(own, late, kind="sort") if len(late) else np.zeros(len(own), dtype=bool)
-            ranked = np.concatenate((own[~last], own[last]))
             digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
             return [(doc_id, len(own), digest, count_vector(own),
-                     ranked[:window_size(len(own), percent)].view("<i8").tolist())]
+                     ranked(own, *late)[:window_size(len(own), percent)].view("<i8").tolist())]
         return describe
 
     return map_rows(documents.select("doc_id", "text"), make,
@@ -108,6 +118,23 @@ class JaccardJoin:
         df.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
+    def _with_pivots(self, rows: DataFrame) -> DataFrame:
+        """Rows of the regions that hold several components, with the region's pivot.
+
+        Any order of documents will do for choosing pivots; the same one for all
+        regions makes regions with the same documents share theirs.
+        """
+        region = Window.partitionBy("region")
+        first = F.min(F.struct(F.xxhash64("doc_id").alias("order"), "doc_id", "component")).over(region)
+        return (rows.withColumns({"pivot": first, "members": F.count("*").over(region),
+                                  "low": F.min("component").over(region), "high": F.max("component").over(region)})
+                .where("low < high"))
+
+    def _regrouped(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
+        """The region rows with their documents' components."""
+        return (rows.select("region", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                .select("region", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+
     def _links(self, pairs: DataFrame, name: str) -> DataFrame:
         """The pairs (a, b) that are linked: count vectors first, then whole shingle sets."""
         percent, words = self.percent, self.words
@@ -118,7 +145,8 @@ class JaccardJoin:
             light.select("a", "b", "counts_a", "n_a", "counts_b", "n_b"),
             lambda: lambda a, b, *vectors: [(a, b)] if may_link(*vectors, percent) else [], "a long, b long"),
             f"{name}-near")
-        ids = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
+        # Stored, so that Spark knows the size and can do without shuffling the texts.
+        ids = self._kept(near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct(), f"{name}-ids")
         sets = self._kept(map_rows(
             self.documents.select("doc_id", "text").join(ids, "doc_id", "left_semi"),
             lambda: lambda doc_id, text: [(doc_id, shingle_set(text, words).tobytes())], "doc_id long, own binary"),
@@ -135,29 +163,23 @@ class JaccardJoin:
         self.profiles = self._kept(profile(self.documents, self.words, self.percent), "profiles")
         same = (self.profiles.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first")))
         firsts = self.profiles.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-        member = Window.partitionBy("region")
-        regions = self._kept(
-            firsts.select("doc_id", F.explode("regions").alias("region"))
-            .withColumn("pivot", F.min(F.struct(F.xxhash64("doc_id").alias("order"), "doc_id")).over(member)["doc_id"])
-            .withColumn("members", F.count("*").over(member)).where("members > 1").drop("members"), "regions")
-        tested = regions.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
-        inner = self._links(tested, "inner")
-
-        groups = connected_components(inner)
-        placed = (regions.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                  .join(self.profiles.select("doc_id", "n"), "doc_id")
-                  .select("region", "doc_id", "pivot", "n", F.coalesce("component", "doc_id").alias("component")))
-        # Pivots have met their whole region; a region of one component is done.
-        mixed = (placed.where("doc_id <> pivot").groupBy("region")
-                 .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high"))
-        open_rows = self._kept(placed.where("doc_id <> pivot").join(mixed.select("region"), "region", "left_semi")
-                               .drop("pivot"), "open")
-        x, y = open_rows.alias("x"), open_rows.alias("y")
+        rows = firsts.select("doc_id", F.explode("regions").alias("region")).withColumn("component", F.col("doc_id"))
+        links = self.spark.createDataFrame([], "a long, b long")
+        for step in range(PIVOT_ROUNDS):
+            rows = self._kept(self._with_pivots(rows), f"regions-{step}")
+            tested = (rows.where("component <> pivot.component")
+                      .select(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).distinct())
+            links = links.union(self._links(tested, f"pivots-{step}"))
+            # The pivot has met its whole region and leaves it; one document alone has nobody left to meet.
+            rows = self._regrouped(rows.where("members > 2 and doc_id <> pivot.doc_id"), connected_components(links))
+        rows = self._kept(self._with_pivots(rows).where("low < high").join(
+            self.profiles.select("doc_id", "n"), "doc_id").select("region", "doc_id", "n", "component"), "open")
+        x, y = rows.alias("x"), rows.alias("y")
         crossing = (x.join(y, (F.col("x.region") == F.col("y.region")) & (F.col("x.doc_id") < F.col("y.doc_id"))
                            & (F.col("x.component") != F.col("y.component"))
                            & (100 * F.least("x.n", "y.n") >= self.percent * F.greatest("x.n", "y.n")))
                     .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
-        links = inner.union(self._links(crossing, "crossing"))
+        links = links.union(self._links(crossing, "crossing"))
 
         found = connected_components(links).select(F.col("node").alias("first"), "component")
         classes = same.join(found, "first", "left").select("digest", F.coalesce("component", "first").alias("class"))
