@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from scopelens import config
 
-# One <a ...> start tag; quoted attribute values may contain '>'.
-A_TAG = r"""(?is)<a(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*>"""
+# One <a ...> start tag; quoted attribute values may contain '>'. The runs
+# never give back what they took, so long malformed tags need no deep stack.
+A_TAG = r"""(?is)<a(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+# Comments and scripts, whose text holds no elements.
+NO_ELEMENTS = r"(?is)<!--.*?-->|<script\b.*?</script\s*>"
 # The href attribute inside a tag: double-quoted, single-quoted or bare.
 HREF_ATTR = r"""(?is)[\s"'/]href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
 # A character reference as HTML decodes it in attribute values.
@@ -97,7 +100,7 @@ def decode_entities(value: Column) -> Column:
 def extract_hrefs(page_html: Column) -> Column:
     """Array of the raw href values of every <a> element that has one, in
     document order; repeated anchors repeat."""
-    tags = F.regexp_extract_all(page_html, F.lit(A_TAG), 0)
+    tags = F.regexp_extract_all(F.regexp_replace(page_html, NO_ELEMENTS, " "), F.lit(A_TAG), 0)
     with_href = F.filter(tags, lambda t: t.rlike(HREF_ATTR))
     return F.transform(
         with_href,

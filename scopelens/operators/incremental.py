@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scopelens.functions.links import report_file_name
-from scopelens.sources.tables import new_work_dir
+from scopelens.sources.tables import new_work_dir, path_status
 
 DOC_COLUMNS = ("file_name", "url", "fetch_id", "content", "size")
 
@@ -54,10 +54,9 @@ def merge_batches(spark: SparkSession, table_dir: str, batches: Iterable[tuple[i
     ledger_path = os.path.join(table_dir, "merged")
 
     def ledger() -> list:
-        try:
-            return spark.read.parquet(ledger_path).select("batch_id", "version").collect()
-        except Exception:  # no ledger yet: nothing merged
+        if path_status(spark, ledger_path) is None:  # nothing merged yet
             return []
+        return spark.read.parquet(ledger_path).select("batch_id", "version").collect()
 
     done = ledger()
     merged = {r.batch_id for r in done}

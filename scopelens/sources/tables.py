@@ -33,6 +33,14 @@ def work_root(spark: SparkSession) -> str:
     return path
 
 
+def path_status(spark: SparkSession, path: str):
+    """The file system's entry for ``path``, or None if there is nothing there.
+    Works for every store that Spark reads; other errors are raised."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.getFileStatus(target) if system.exists(target) else None
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared work root for one run of one job."""
     return os.path.join(work_root(spark), "scopelens", purpose, uuid.uuid4().hex)

@@ -16,6 +16,8 @@ from typing import Callable, Optional
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scopelens.sources.tables import path_status
+
 
 def read_stream(spark: SparkSession, tables: str, name: str, max_files_per_trigger: Optional[int] = None) -> DataFrame:
     """Stream of the Parquet files named ``<name>.parquet`` (or below a folder
@@ -25,7 +27,8 @@ def read_stream(spark: SparkSession, tables: str, name: str, max_files_per_trigg
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    status = path_status(spark, path)
+    if status is not None and status.isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables)
 
@@ -37,10 +40,9 @@ class VersionedTable:
         self.ledger_path = os.path.join(folder, "_ledger")
 
     def _ledger(self) -> list:
-        try:
-            return self.spark.read.parquet(self.ledger_path).collect()
-        except Exception:  # no ledger yet: nothing committed
+        if path_status(self.spark, self.ledger_path) is None:  # nothing committed yet
             return []
+        return self.spark.read.parquet(self.ledger_path).collect()
 
     def committed(self, batch_id: int) -> bool:
         return any(r.batch_id == batch_id for r in self._ledger())
