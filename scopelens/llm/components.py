@@ -10,6 +10,11 @@ def _hub(edges: DataFrame) -> DataFrame:
     return edges.groupBy("u").agg(F.min("v").alias("hub"))
 
 
+def _state(edges: DataFrame):
+    """Equal for equal sets of edges."""
+    return edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (columns ``a`` and ``b``).
 
@@ -20,6 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = (links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
              .distinct().checkpoint())
+    before = _state(edges)
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = (both.join(_hub(both), "u").where("v > u")
@@ -27,9 +33,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(_hub(large), "u")
         after = (small.select(F.col("v").alias("u"), F.col("hub").alias("v"))
                  .union(small.select("u", F.col("hub").alias("v"))).where("u <> v").distinct().checkpoint())
-        state = [e.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first() for e in (edges, after)]
-        edges = after
-        if state[0] == state[1]:
+        edges, state = after, _state(after)
+        if state == before:
             break
+        before = state
     return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
             .union(edges.select(F.col("v").alias("node"), F.col("v").alias("component"))).distinct())

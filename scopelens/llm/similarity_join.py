@@ -8,6 +8,11 @@ is at distance 1 from x', and x' is at distance 1 - k/|x| from x; by the triangl
 inequality y then is at least k/|x| away from x. So x is copied to the regions
 of its lowest k > t|x| shingles, and every neighbour within t shares one.
 
+The many shingles of a shared passage give regions with the same documents,
+which are joined as one. A document's place for a region is the number of
+lower-ranked shingles that it has. Two linked documents meet first in a region
+where both places are low, so other pairs of a region need no comparison there.
+
 Within a region the documents meet an inner pivot, one document, which then
 leaves. Documents linked with it are one component and need no comparison among
 themselves. The rest of the region is joined recursively with new pivots, and
@@ -33,7 +38,7 @@ PERCENT = 80
 FREQUENT_SHINGLES = 1_000_000
 SAMPLE_SHARE = 8
 SAMPLE_COUNT = 3
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 
 
 def window_size(n: int, percent: int) -> int:
@@ -118,6 +123,21 @@ class JaccardJoin:
         df.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
+    def _regions(self, documents: DataFrame) -> DataFrame:
+        """The regions of two or more documents, those with the same documents merged.
+
+        A merged region keeps the lowest of its places per document. If the
+        digests of different regions agree, they share one region, which costs
+        comparisons but loses none.
+        """
+        region = Window.partitionBy("region")
+        shared = (documents.select("doc_id", "n", F.posexplode("regions").alias("place", "region"))
+                  .withColumns({"members": F.count("*").over(region),
+                                "who": F.bit_xor(F.xxhash64("doc_id")).over(region)})
+                  .where("members > 1"))
+        return (shared.groupBy(F.xxhash64("members", "who").alias("region"), "doc_id", "n")
+                .agg(F.min("place").alias("place")).withColumn("component", F.col("doc_id")))
+
     def _with_pivots(self, rows: DataFrame) -> DataFrame:
         """Rows of the regions that hold several components, with the region's pivot.
 
@@ -125,15 +145,25 @@ class JaccardJoin:
         regions makes regions with the same documents share theirs.
         """
         region = Window.partitionBy("region")
-        first = F.min(F.struct(F.xxhash64("doc_id").alias("order"), "doc_id", "component")).over(region)
+        first = F.min(F.struct(F.xxhash64("doc_id").alias("order"), "doc_id", "component", "n", "place")).over(region)
         return (rows.withColumns({"pivot": first, "members": F.count("*").over(region),
                                   "low": F.min("component").over(region), "high": F.max("component").over(region)})
                 .where("low < high"))
 
+    def _may_meet(self, x: str, y: str):
+        """Whether two documents of one region can be linked if they share no lower-ranked shingle."""
+        n_x, n_y = F.col(f"{x}.n"), F.col(f"{y}.n")
+        shared = F.least(n_x - F.col(f"{x}.place"), n_y - F.col(f"{y}.place"))
+        return 100 * shared >= self.percent * (n_x + n_y - shared)
+
     def _regrouped(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
         """The region rows with their documents' components."""
-        return (rows.select("region", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                .select("region", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+        return (rows.drop("component").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                .select("region", "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("component")))
+
+    def _merged(self, groups: DataFrame, links: DataFrame) -> DataFrame:
+        """The components after new links, built on the components before them."""
+        return connected_components(links.union(groups.select("node", "component")))
 
     def _links(self, pairs: DataFrame, name: str) -> DataFrame:
         """The pairs (a, b) that are linked: count vectors first, then whole shingle sets."""
@@ -163,25 +193,21 @@ class JaccardJoin:
         self.profiles = self._kept(profile(self.documents, self.words, self.percent), "profiles")
         same = (self.profiles.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first")))
         firsts = self.profiles.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-        rows = firsts.select("doc_id", F.explode("regions").alias("region")).withColumn("component", F.col("doc_id"))
-        links = self.spark.createDataFrame([], "a long, b long")
+        rows = self._kept(self._regions(firsts), "regions")
+        groups = self.spark.createDataFrame([], "node long, component long")
         for step in range(PIVOT_ROUNDS):
-            rows = self._kept(self._with_pivots(rows), f"regions-{step}")
-            tested = (rows.where("component <> pivot.component")
+            rows = self._kept(self._with_pivots(rows), f"regions-{step}").alias("x")
+            tested = (rows.where("component <> pivot.component").where(self._may_meet("x", "pivot"))
                       .select(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).distinct())
-            links = links.union(self._links(tested, f"pivots-{step}"))
+            groups = self._merged(groups, self._links(tested, f"pivots-{step}"))
             # The pivot has met its whole region and leaves it; one document alone has nobody left to meet.
-            rows = self._regrouped(rows.where("members > 2 and doc_id <> pivot.doc_id"), connected_components(links))
-        rows = self._kept(self._with_pivots(rows).where("low < high").join(
-            self.profiles.select("doc_id", "n"), "doc_id").select("region", "doc_id", "n", "component"), "open")
+            rows = self._regrouped(rows.where("members > 2 and doc_id <> pivot.doc_id"), groups)
+        rows = self._kept(self._with_pivots(rows).drop("pivot"), "open")
         x, y = rows.alias("x"), rows.alias("y")
         crossing = (x.join(y, (F.col("x.region") == F.col("y.region")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-                           & (F.col("x.component") != F.col("y.component"))
-                           & (100 * F.least("x.n", "y.n") >= self.percent * F.greatest("x.n", "y.n")))
+                           & (F.col("x.component") != F.col("y.component")) & self._may_meet("x", "y"))
                     .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
-        links = links.union(self._links(crossing, "crossing"))
-
-        found = connected_components(links).select(F.col("node").alias("first"), "component")
+        found = self._merged(groups, self._links(crossing, "crossing")).withColumnRenamed("node", "first")
         classes = same.join(found, "first", "left").select("digest", F.coalesce("component", "first").alias("class"))
         return (self.profiles.select("doc_id", "n", "digest").join(classes, "digest", "left")
                 .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("class", "doc_id").alias("component_id")))
