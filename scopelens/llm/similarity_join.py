@@ -13,9 +13,9 @@ which are joined as one. A document's place for a region is the number of
 lower-ranked shingles that it has. Two linked documents meet first in a region
 where both places are low, so other pairs of a region need no comparison there.
 
-Within a region the documents meet an inner pivot, one document, which then
-leaves. Documents linked with it are one component and need no comparison among
-themselves. The rest of the region is joined recursively with new pivots, and
+Within a region the documents meet inner pivots, documents that then leave.
+Documents linked with a pivot are one component and need no comparison among
+themselves. The rest of the region is joined recursively with more pivots, and
 what then still holds several components is compared across them. Coarse count
 vectors, a contraction of the metric, rule out most pairs before shingle sets are
 compared exactly.
@@ -38,7 +38,9 @@ PERCENT = 80
 FREQUENT_SHINGLES = 1_000_000
 SAMPLE_SHARE = 8
 SAMPLE_COUNT = 3
-PIVOT_ROUNDS = 2
+#: Pivots per region in each round. The first round settles groups around one
+#: text; more pivots then part the groups whose texts differ among each other.
+PIVOTS = (1, 8)
 
 
 def window_size(n: int, percent: int) -> int:
@@ -83,16 +85,17 @@ def frequent_shingles(documents: DataFrame, words: int = WORDS) -> tuple[np.ndar
     return shingles.view(np.uint64)[order], counts[order].astype(np.int32)
 
 
-def ranked(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """``shingles`` from rare to frequent, then by hash: one order for all documents."""
+def frequencies(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The counts of ``shingles`` among the frequent ones; 0 for all others."""
     if not len(frequent):
-        return shingles
+        return np.zeros(len(shingles), dtype=np.int32)
     at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-    return shingles[np.argsort(np.where(frequent[at] == shingles, counts[at], 0), kind="stable")]
+    return np.where(frequent[at] == shingles, counts[at], 0)
 
 
 def profile(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """Per document: set size, set digest, count vector and the regions it goes to."""
+    """Per document: set size, how many shingles are not frequent, set digest, count
+    vector and the regions it goes to."""
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents, words))
 
     def make():
@@ -102,14 +105,17 @@ def profile(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
         def describe(doc_id, text):
             own = shingle_set(text, words)
             if not len(own):
-                return [(doc_id, 0, None, None, [])]
+                return [(doc_id, 0, 0, None, None, [])]
+            often = frequencies(own, *late)
+            # From rare to frequent, then by hash: one order for all documents.
+            ranked = own[np.argsort(often, kind="stable")]
             digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
-            return [(doc_id, len(own), digest, count_vector(own),
-                     ranked(own, *late)[:window_size(len(own), percent)].view("<i8").tolist())]
+            return [(doc_id, len(own), int((often == 0).sum()), digest, count_vector(own),
+                     ranked[:window_size(len(own), percent)].view("<i8").tolist())]
         return describe
 
     return map_rows(documents.select("doc_id", "text"), make,
-                    "doc_id long, n long, digest binary, counts binary, regions array<long>")
+                    "doc_id long, n long, rare long, digest binary, counts binary, regions array<long>")
 
 
 class JaccardJoin:
@@ -131,35 +137,49 @@ class JaccardJoin:
         comparisons but loses none.
         """
         region = Window.partitionBy("region")
-        shared = (documents.select("doc_id", "n", F.posexplode("regions").alias("place", "region"))
+        shared = (documents.select("doc_id", "n", "rare", F.posexplode("regions").alias("place", "region"))
                   .withColumns({"members": F.count("*").over(region),
                                 "who": F.bit_xor(F.xxhash64("doc_id")).over(region)})
                   .where("members > 1"))
-        return (shared.groupBy(F.xxhash64("members", "who").alias("region"), "doc_id", "n")
+        return (shared.groupBy(F.xxhash64("members", "who").alias("region"), "doc_id", "n", "rare")
                 .agg(F.min("place").alias("place")).withColumn("component", F.col("doc_id")))
 
-    def _with_pivots(self, rows: DataFrame) -> DataFrame:
-        """Rows of the regions that hold several components, with the region's pivot.
+    def _open(self, rows: DataFrame) -> DataFrame:
+        """Rows of the regions that hold several components."""
+        region = Window.partitionBy("region")
+        return (rows.withColumns({"low": F.min("component").over(region), "high": F.max("component").over(region)})
+                .where("low < high").drop("low", "high"))
+
+    def _with_pivots(self, rows: DataFrame, pivots: int) -> DataFrame:
+        """Open rows with up to ``pivots`` documents of their region, one of each hash class.
 
-        Any order of documents will do for choosing pivots; the same one for all
-        regions makes regions with the same documents share theirs.
+        Among near copies, one with few rare shingles is near most of the others, so
+        it comes first. Regions with the same documents share their pivots.
         """
-        region = Window.partitionBy("region")
-        first = F.min(F.struct(F.xxhash64("doc_id").alias("order"), "doc_id", "component", "n", "place")).over(region)
-        return (rows.withColumns({"pivot": first, "members": F.count("*").over(region),
-                                  "low": F.min("component").over(region), "high": F.max("component").over(region)})
-                .where("low < high"))
+        region, order = Window.partitionBy("region"), F.xxhash64("doc_id")
+        one = F.struct("rare", order.alias("order"), "doc_id", "component", "n", "place")
+        firsts = [F.min(F.when(F.pmod(order, F.lit(pivots)) == k, one)).over(region) for k in range(pivots)]
+        return (self._open(rows).withColumn("pivots", F.array_compact(F.array(*firsts)))
+                .withColumn("is_pivot", F.array_contains("pivots.doc_id", F.col("doc_id"))))
 
-    def _may_meet(self, x: str, y: str):
+    def _may_meet(self, x, y):
         """Whether two documents of one region can be linked if they share no lower-ranked shingle."""
-        n_x, n_y = F.col(f"{x}.n"), F.col(f"{y}.n")
-        shared = F.least(n_x - F.col(f"{x}.place"), n_y - F.col(f"{y}.place"))
-        return 100 * shared >= self.percent * (n_x + n_y - shared)
+        shared = F.least(x["n"] - x["place"], y["n"] - y["place"])
+        return 100 * shared >= self.percent * (x["n"] + y["n"] - shared)
+
+    def _pivot_pairs(self, rows: DataFrame) -> DataFrame:
+        """Every document with the pivots of its regions that it can be linked with; two pivots pair once."""
+        own = {c: F.col(c) for c in ("n", "place")}
+        meets = lambda p: ((p["component"] != F.col("component")) & self._may_meet(own, p)
+                           & (~F.col("is_pivot") | (p["doc_id"] < F.col("doc_id"))))
+        return (rows.select("doc_id", F.explode(F.filter("pivots", meets)).alias("pivot"))
+                .select(F.greatest("doc_id", "pivot.doc_id").alias("a"), F.least("doc_id", "pivot.doc_id").alias("b"))
+                .distinct())
 
     def _regrouped(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
         """The region rows with their documents' components."""
         return (rows.drop("component").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                .select("region", "doc_id", "n", "place", F.coalesce("component", "doc_id").alias("component")))
+                .select("region", "doc_id", "n", "rare", "place", F.coalesce("component", "doc_id").alias("component")))
 
     def _merged(self, groups: DataFrame, links: DataFrame) -> DataFrame:
         """The components after new links, built on the components before them."""
@@ -195,17 +215,16 @@ class JaccardJoin:
         firsts = self.profiles.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
         rows = self._kept(self._regions(firsts), "regions")
         groups = self.spark.createDataFrame([], "node long, component long")
-        for step in range(PIVOT_ROUNDS):
-            rows = self._kept(self._with_pivots(rows), f"regions-{step}").alias("x")
-            tested = (rows.where("component <> pivot.component").where(self._may_meet("x", "pivot"))
-                      .select(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).distinct())
-            groups = self._merged(groups, self._links(tested, f"pivots-{step}"))
-            # The pivot has met its whole region and leaves it; one document alone has nobody left to meet.
-            rows = self._regrouped(rows.where("members > 2 and doc_id <> pivot.doc_id"), groups)
-        rows = self._kept(self._with_pivots(rows).drop("pivot"), "open")
+        for step, pivots in enumerate(PIVOTS):
+            rows = self._kept(self._with_pivots(rows, pivots), f"regions-{step}")
+            groups = self._merged(groups, self._links(self._pivot_pairs(rows), f"pivots-{step}"))
+            # Pivots have met their whole region and leave it.
+            rows = self._regrouped(rows.where("not is_pivot"), groups)
+        rows = self._kept(self._open(rows), "open")
         x, y = rows.alias("x"), rows.alias("y")
+        side = lambda key: {c: F.col(f"{key}.{c}") for c in ("n", "place")}
         crossing = (x.join(y, (F.col("x.region") == F.col("y.region")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-                           & (F.col("x.component") != F.col("y.component")) & self._may_meet("x", "y"))
+                           & (F.col("x.component") != F.col("y.component")) & self._may_meet(side("x"), side("y")))
                     .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
         found = self._merged(groups, self._links(crossing, "crossing")).withColumnRenamed("node", "first")
         classes = same.join(found, "first", "left").select("digest", F.coalesce("component", "first").alias("class"))
