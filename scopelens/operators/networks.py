@@ -42,6 +42,17 @@ def apply_pca(model: PipelineModel, rows: DataFrame, vector_col: str = "embeddin
     return out.withColumn("components", vector_to_array("components")).drop("_v", "_centred")
 
 
+def with_components(pca: PipelineModel, net: MultilayerPerceptronClassificationModel) -> PipelineModel:
+    """One model from stored vectors to predictions, to save and to use with ``predict_vectors``."""
+    return PipelineModel(stages=[pca, net.copy().setFeaturesCol("components")])
+
+
+def predict_vectors(model: PipelineModel, rows: DataFrame, vector_col: str = "embedding") -> DataFrame:
+    """``rows`` with the prediction and probabilities of a model from ``with_components``."""
+    out = model.transform(rows.withColumn("_v", array_to_vector(F.col(vector_col))))
+    return out.drop("_v", "_centred", "components", "rawPrediction")
+
+
 def batch_loss(pred: DataFrame, key: str, label: str = "label", batch_size: int = 16, seed: int = 42) -> float:
     """Mean over batches of ``batch_size`` rows (seeded hash order) of the batch
     mean cross-entropy of the probability of the true label."""

@@ -188,10 +188,12 @@ def approx_excerpt_length_quantiles(spark: SparkSession, tables: str, accuracy:
         "label", *[F.col("q")[i].cast("int").alias(c) for i, c in enumerate(("p50", "p90", "p99"))])
 
 
-def approx_distinct_tickers_by_exchange(spark: SparkSession, tables: str, rsd: float = 0.005) -> DataFrame:
-    """Distinct tickers per exchange code from HyperLogLog++ sketches."""
+def approx_distinct_tickers_by_exchange(spark: SparkSession, tables: str, lg_buckets: int = 14) -> DataFrame:
+    """Distinct tickers per exchange code from mergeable sketches with
+    2**``lg_buckets`` buckets, which count small groups exactly."""
     t = train_rows(spark, tables, ("company_name", "exchange"))
-    return t.groupBy("company_name").agg(F.approx_count_distinct("exchange", rsd).cast("long").alias("tickers"))
+    sketch = F.hll_sketch_agg("exchange", lg_buckets)
+    return t.groupBy("company_name").agg(F.hll_sketch_estimate(sketch).cast("long").alias("tickers"))
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) ---

@@ -219,7 +219,7 @@ def train_and_select_frames(spark: SparkSession, train: DataFrame, val: DataFram
         va = vectors.where(F.col("split") == "validation").join(val.select("row_id", "label"), "row_id")
         tr_u, va_c, pca = _network_inputs_from(tr, va)
         net, _history = NN.train_with_early_stopping(tr_u, va_c, "row_id", os.path.join(model_dir, "network_rounds"))
-        models["network"] = PipelineModel(stages=[pca, net])
+        models["network"] = NN.with_components(pca, net)
         results["network"] = _network_predictions(net, va_c)
     scores = {f: _macro_row(p) for f, p in results.items()}
     best = sorted(scores, key=lambda f: (-scores[f]["f1"], FAMILY_ORDER[f]))[0]

@@ -5,11 +5,12 @@ error bounds, and held-out quality against the majority baseline."""
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from scopelens.operators import models as ML
-from scopelens.operators.oversampling import smote_exact, smote_lsh
+from scopelens.operators import networks as NN
+from scopelens.operators.oversampling import block_knn, smote_exact, smote_lsh
 from scopelens.plans import excerpts, models
 
 
@@ -135,6 +136,13 @@ def test_smote_rows_on_neighbour_segments(spark, tables_small, variant):
         assert hits >= 0.9 * len(syn)
 
 
+def test_equal_distances_go_to_the_smaller_ids(spark):
+    rows = spark.createDataFrame([(0, i, [0.5, 0.25]) for i in range(1, 13)], "grp int, id long, vec array<double>")
+    found = block_knn(rows.withColumnRenamed("id", "qid"), rows.withColumnRenamed("id", "rid"), k=2).collect()
+    near = {i: sorted(r.nid for r in found if r.qid == i) for i in range(1, 13)}
+    assert near == {1: [2, 3], 2: [1, 3]} | {i: [1, 2] for i in range(3, 13)}
+
+
 def test_approx_quantiles_within_rank_error(spark, tables_small):
     got = excerpts.approx_excerpt_length_quantiles(spark, tables_small).toPandas().set_index("label")
     rows = excerpts.train_rows(spark, tables_small, ("text_excerpt", "label")).toPandas().dropna()
@@ -155,6 +163,17 @@ def test_approx_distinct_tickers_close(spark, tables_odd):
         assert abs(got.loc[name, "tickers"] - n) <= (0 if n < 100 else 0.05 * n)
 
 
+def test_approx_distinct_tickers_exact_for_small_groups(spark, tables_small, tmp_path):
+    stored = spark.read.parquet(f"{tables_small}/labelled_excerpts.parquet").limit(1)
+    ids = spark.range(60 * 99)
+    rows = stored.drop("company_name", "exchange").crossJoin(ids.select(
+        F.concat(F.lit("X"), (F.col("id") % 60).cast("string")).alias("company_name"),
+        F.concat(F.lit("T"), F.col("id").cast("string")).alias("exchange")))
+    rows.select(stored.columns).write.parquet(f"{tmp_path}/labelled_excerpts.parquet")
+    got = excerpts.approx_distinct_tickers_by_exchange(spark, str(tmp_path)).collect()
+    assert len(got) == 60 and {r.tickers for r in got} == {99}
+
+
 def test_approx_vocabulary_within_bounds(spark, tables_small):
     approx = excerpts.approx_tfidf_vocabulary(spark, tables_small).toPandas()
     exact = excerpts.fit_tfidf_vocabulary(spark, tables_small).toPandas()
@@ -189,3 +208,13 @@ def test_early_stopping_keeps_first_best_epoch(spark, tables_small):
     if len(h) < 20:
         after = h[h.epoch > h[h.kept].epoch.iloc[0]]
         assert len(after) == 3 and (after.val_loss >= best).all()
+
+
+def test_saved_network_predicts_from_stored_vectors(spark, tables_small, tmp_path):
+    train, validation, pca = models._network_inputs(spark, tables_small)
+    net = NN.network(max_iter=20).fit(NN.as_features(train))
+    before = {r.row_id: r.prediction for r in models._network_predictions(net, validation).collect()}
+    NN.with_components(pca, net).write().save(f"{tmp_path}/network")
+    _, vectors = models._labelled_vectors(spark, tables_small)
+    after = NN.predict_vectors(PipelineModel.load(f"{tmp_path}/network"), vectors).collect()
+    assert before and {r.row_id: int(r.prediction) for r in after} == before
