@@ -224,6 +224,22 @@ def test_licence_notices(spark):
     assert [(r["doc_id"], r["licence"], r["line"]) for r in sorted(found)] == [(0, "MIT", 1), (1, "Apache-2.0", 0)]
 
 
+def test_licence_lines_of_stored_documents(spark, tables_small):
+    lines = {line for r in spark.read.parquet(f"{tables_small}/documents.parquet").select("text").collect()
+             for line in (r["text"] or "").split("\n") if re.search(r"\b(licen[sc]ed|released) under\b", line, re.I)}
+    scanner = licences.Scanner()
+    assert lines and all(len(list(scanner.scan(line))) == 1 for line in lines | {"Licensed under CC BY-NC 4.0."})
+
+
+def test_named_licences_are_told_apart():
+    scanner = licences.Scanner()
+    for licence, names in licences.NAMES.items():
+        for name in names:
+            assert [n[0] for n in scanner.scan(f"Licensed under {name}.")] == [licence]
+    assert not list(scanner.scan("This project is licensed under the terms of the Foo License."))
+    assert not list(scanner.scan("Licensed under the Apache License, Version 1.1."))
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal data; 4111 1111 1111 1111 is the customary test card number.
     texts = ["card 4111111111111111, again 4111 1111 1111 1111, order 4111111111111112", "mail ann.b@mail.example x",
