@@ -239,9 +239,8 @@ def find_licences(documents: DataFrame, threshold: float = THRESHOLD) -> DataFra
         scanner = Scanner(threshold=threshold)
 
         def scan(doc_id, text):
-            for number, line in enumerate((text or "").split("\n")):
-                for licence, _, passage, score in scanner.scan(line):
-                    yield doc_id, licence, number, passage, score
+            for notice in scanner.scan(text):
+                yield doc_id, *notice
         return scan
 
     return map_rows(documents.select("doc_id", "text"), make,

@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import textwrap
 import uuid
 import zlib
 from collections import Counter
@@ -240,6 +241,16 @@ def test_named_licences_are_told_apart():
     assert not list(scanner.scan("Licensed under the Apache License, Version 1.1."))
 
 
+def test_licence_notices_wrapped_over_lines(spark):
+    texts, expected = [], []
+    for mark, (licence, passage) in itertools.product(["", "# ", " * ", "// ", "dnl "], licences.PASSAGES):
+        lines = textwrap.wrap(passage, 60)
+        texts.append("\n".join(["Some words first.", "", *(mark + line for line in lines), "", "int main() {}"]))
+        expected.append((len(expected), licence, 2, len(lines)))
+    found = licences.find_licences(documents(spark, texts)).collect()
+    assert sorted((r["doc_id"], r["licence"], r["line"], r["passage"].count("\n") + 1) for r in found) == expected
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal data; 4111 1111 1111 1111 is the customary test card number.
     texts = ["card 4111111111111111, again 4111 1111 1111 1111, order 4111111111111112", "mail ann.b@mail.example x",
