@@ -19,19 +19,26 @@ from pyspark.sql import functions as F
 ROUNDS = 6
 
 ACCESS_KEY = r"\bAKIA[0-9A-Z]{16}\b"
-CREDENTIAL = r"""(?<=(?:token|password|passwd|secret|api_key)\s{0,3}[=:]\s{0,3}["']?)[A-Za-z0-9_\-]{8,}"""
+CREDENTIAL = (r"""(?<=[\s"'=:])(?<=(?i:token|password|passwd|pwd|secret|api[_\-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)"""
+              r"[A-Za-z0-9_\-]{8,}")
 EMAIL = r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+"
 IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-DATE = r"(?<![\d.\-/])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d([./])[01]\d\1(?:19|20)\d\d)(?![.\-/]?\d)"
+DATE = (r"(?<![\d.\-/])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d\.[01]\d\.(?:19|20)\d\d"
+        r"|(?:[0-3]\d/[01]\d|[01]\d/[0-3]\d)/(?:19|20)\d\d)(?![.\-/]?\d)")
 PHONE = (r"(?<![\w+])(?:(?:\+1[ .\-]?)?\(\d{3}\) ?|\+1[ .\-]?\d{3}[ .\-]?|(?:1[ .\-])?[2-9]\d\d[ .\-])"
          r"\d{3}[ .\-]?\d{4}(?!\d)")
+# Country codes other than 1, and 7 to 14 more digits.
+ABROAD = r"(?<![\w+])\+[2-9](?:[ .\-]?\(?\d\)?){7,14}(?!\d)"
+COUNTRY = r"^(7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 SSN = r"(?<![\d\-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d\-])"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3})(?!\d)"
-ANY = "|".join((ACCESS_KEY, CREDENTIAL, EMAIL, IPV4, DATE.replace(r"([./])", "[./]").replace(r"\1", "[./]"),
-                PHONE, SSN, CARD))
+# The only group tells credentials from values of other kinds that look alike.
+ANY = "|".join((ACCESS_KEY, f"({CREDENTIAL})", EMAIL, IPV4, DATE, PHONE, ABROAD, SSN, CARD))
 
-# Dates are permuted within the 120 years from here: 30 cycles of four years.
-FIRST_DAY, CYCLES, CYCLE_DAYS = "1920-01-01", 30, 1461
+# Dates are permuted within the years 1900 to 2099, which have 17 * 4297 days.
+FIRST_DAY, SPANS, SPAN_DAYS = "1900-01-01", 17, 4297
+# Month-first dates are permuted again until the day is above 12, which fails once in 10 ** 16 dates.
+MOST_STEPS = 40
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -89,19 +96,32 @@ def check_digit(payload: Column) -> Column:
     return ((10 - summed % 10) % 10).cast("string")
 
 
+def _moved(digits: Column, kind: str, secret: str) -> Column:
+    """The digits permuted among all numbers of their length, two at least."""
+    half, rest = F.floor(F.length(digits) / 2).cast("int"), F.ceil(F.length(digits) / 2).cast("int")
+    moved = permute(F.substr(digits, F.lit(1), half).cast("long"), F.substr(digits, half + 1).cast("long"),
+                    F.pow(F.lit(10), half).cast("long"), F.pow(F.lit(10), rest).cast("long"), kind, secret)
+    return let(moved, lambda m: F.concat(_pad(m["l"], half), _pad(m["r"], rest)))
+
+
 def _card(x: Column, secret: str) -> Column:
     def new(digits: Column) -> Column:
         n = F.length(digits) - 1
-        half, rest = F.floor(n / 2).cast("int"), F.ceil(n / 2).cast("int")
         payload = F.substr(digits, F.lit(1), n)
-        moved = permute(F.substr(digits, F.lit(1), half).cast("long"), F.substr(payload, half + 1).cast("long"),
-                        F.pow(F.lit(10), half).cast("long"), F.pow(F.lit(10), rest).cast("long"), "card", secret)
-        written = let(let(moved, lambda m: F.concat(_pad(m["l"], half), _pad(m["r"], rest))),
-                      lambda p: in_layout(x, F.concat(p, check_digit(p))))
+        written = let(_moved(payload, "card", secret), lambda p: in_layout(x, F.concat(p, check_digit(p))))
         return F.when(check_digit(payload) == F.substr(digits, n + 1), written).otherwise(x)
     return let(_digits(x), new)
 
 
+def _abroad(x: Column, secret: str) -> Column:
+    """All digits after the country code are permuted."""
+    def new(digits: Column) -> Column:
+        country = F.regexp_extract(digits, COUNTRY, 1)
+        own = F.substr(digits, F.length(country) + 1)
+        return let(F.concat(country, _moved(own, "abroad", secret)), lambda d: in_layout(x, d))
+    return let(_digits(x), new)
+
+
 def _phone(x: Column, secret: str) -> Column:
     """All ten digits are permuted; a leading country code 1 stays."""
     def new(digits: Column) -> Column:
@@ -133,17 +153,29 @@ def _ipv4(x: Column, secret: str) -> Column:
 
 
 def _date(x: Column, secret: str) -> Column:
-    """A real date within the permuted years; others stay."""
-    shapes = (("-", "yyyy-MM-dd"), (".", "dd.MM.yyyy"), ("/", "dd/MM/yyyy"))
-    day = F.coalesce(*[F.when(F.contains(x, F.lit(mark)), F.try_to_date(x, shape)) for mark, shape in shapes])
+    """A real date of the permuted years; dates that do not exist stay.
+
+    Dates with slashes are read day first where that gives a date. Others are
+    month first and stay so: their pseudonyms cannot be read day first either.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
+    date = lambda m: F.date_add(first, (m["l"] * SPAN_DAYS + m["r"]).cast("int"))
+    again = lambda m: permute(m["l"], m["r"], SPANS, SPAN_DAYS, "date", secret)
+
+    def new(day: Column, shape: str) -> Column:
+        n = F.datediff(day, first)
+        moved = permute(F.floor(n / SPAN_DAYS), n % SPAN_DAYS, SPANS, SPAN_DAYS, "date", secret)
+        if shape == "MM/dd/yyyy":
+            moved = F.aggregate(F.sequence(F.lit(1), F.lit(MOST_STEPS)), moved,
+                                lambda m, _: F.when(F.dayofmonth(date(m)) > 12, m).otherwise(again(m)))
+        return let(moved, lambda m: F.date_format(date(m), shape))
+
+    def read(mark: str, shape: str) -> Column:
+        return F.when(F.contains(x, F.lit(mark)), let(F.try_to_date(x, shape), lambda day: F.when(
+            day.isNotNull(), new(day, shape))))
 
-    def new(n: Column) -> Column:
-        moved = permute(F.floor(n / CYCLE_DAYS), n % CYCLE_DAYS, CYCLES, CYCLE_DAYS, "date", secret)
-        date = lambda m: F.date_add(F.lit(FIRST_DAY).cast("date"), (m["l"] * CYCLE_DAYS + m["r"]).cast("int"))
-        written = let(let(moved, date), lambda d: F.coalesce(
-            *[F.when(F.contains(x, F.lit(mark)), F.date_format(d, shape)) for mark, shape in shapes]))
-        return F.when((n >= 0) & (n < CYCLES * CYCLE_DAYS), written).otherwise(x)
-    return let(F.datediff(day, F.lit(FIRST_DAY).cast("date")), new)
+    return F.coalesce(read("-", "yyyy-MM-dd"), read(".", "dd.MM.yyyy"), read("/", "dd/MM/yyyy"),
+                      read("/", "MM/dd/yyyy"), x)
 
 
 def _text(x: Column, kind: str, secret: str, upper: bool = False) -> Column:
@@ -153,7 +185,7 @@ def _text(x: Column, kind: str, secret: str, upper: bool = False) -> Column:
 
 
 def pseudonym(x: Column, secret: str) -> Column:
-    """The pseudonym of one matched value, by the format that it has."""
+    """The pseudonym of one matched value that is no credential, by the format that it has."""
     whole = lambda pattern: x.rlike(f"^(?:{pattern})$")
     email = F.concat(_text(F.substring_index(F.lower(x), "@", 1), "email", secret), F.lit("@"),
                      F.substring_index(x, "@", -1))
@@ -163,9 +195,9 @@ def pseudonym(x: Column, secret: str) -> Column:
         F.when(whole(IPV4), _ipv4(x, secret)),
         F.when(whole(DATE), _date(x, secret)),
         F.when(whole(PHONE), _phone(x, secret)),
+        F.when(whole(ABROAD), _abroad(x, secret)),
         F.when(whole(SSN), _ssn(x, secret)),
-        F.when(whole(CARD), _card(x, secret)),
-        _text(x, "credential", secret))
+        F.when(whole(CARD), _card(x, secret)))
 
 
 def pseudonymise(documents: DataFrame, secret: str, column: str = "text") -> DataFrame:
@@ -176,10 +208,11 @@ def pseudonymise(documents: DataFrame, secret: str, column: str = "text") -> Dat
     keep it to link later documents, lose it to make the change final.
     """
     text = F.col(f"`{column}`")
-    found, between = F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), F.split(text, ANY, -1)
-    woven = let(found, lambda values: F.array_join(F.zip_with(
-        between, F.transform(values, lambda x: pseudonym(x, secret)),
-        lambda plain, made: F.concat(plain, F.coalesce(made, F.lit("")))), ""))
+    found, credentials = (F.regexp_extract_all(text, F.lit(ANY), F.lit(group)) for group in (0, 1))
+    made = F.zip_with(found, credentials, lambda x, credential: F.when(
+        credential != "", _text(x, "credential", secret)).otherwise(pseudonym(x, secret)))
+    woven = F.array_join(F.zip_with(F.split(text, ANY, -1), made,
+                                    lambda plain, new: F.concat(plain, F.coalesce(new, F.lit("")))), "")
     # Every format holds a digit or an at sign, or follows an equals sign or colon.
-    return documents.withColumn(column, F.when(text.rlike("[0-9@]|(?:token|passw|secret|key)[^\n]{0,6}[=:]"), woven)
+    return documents.withColumn(column, F.when(text.rlike(r"[0-9@]|(?i:token|passw|pwd|secret|key)[\s\S]{0,7}[=:]"), woven)
                                 .otherwise(text))

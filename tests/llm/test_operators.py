@@ -273,6 +273,29 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [out[7 + i] for i in range(len(ODD))] == ODD
 
 
+def test_pseudonyms_of_all_spellings(spark):
+    # Made-up credentials, dates and phone numbers.
+    kinds = {"TOKEN = \"{}\"": "abcdefgh12345678", "API_KEY={}": "abcdefgh12345678", "Password: {}": "1234567890123456",
+             "'secret': '{}'": "1985-03-25", "born {}": "03/25/1985", "on {}.": "25/03/1985", "in {}": "1901-02-03",
+             "of {}": "31.12.2099", "call {} now": "+44 20 7946 0958", "tel. {}": "+49 (0)30 1234567", "or {}": "+35312345678"}
+    texts = [frame.format(value) for frame, value in kinds.items()]
+    out = {r["doc_id"]: r["text"] for r in pseudonyms.pseudonymise(documents(spark, texts), "key").collect()}
+    for i, (frame, value) in enumerate(kinds.items()):
+        before, after = frame.split("{}")
+        made = out[i][len(before):len(out[i]) - len(after)]
+        assert out[i] == frame.format(made) and len(made) == len(value) and made != value
+        if i > 3:
+            assert re.sub(r"\d", "0", made) == re.sub(r"\d", "0", value)
+    assert out[8].startswith("call +44 ") and out[10].startswith("or +353")
+
+
+def test_month_first_dates_stay_apart(spark):
+    days = [f"{m:02}/{d}/{y}" for m in range(1, 13) for d in range(13, 29) for y in (1900, 1985, 2099)]
+    made = [r["text"] for r in pseudonyms.pseudonymise(documents(spark, days), "key").collect()]
+    assert len(set(made)) == len(days)
+    assert all(int(t[:2]) <= 12 < int(t[3:5]) for t in made)
+
+
 def test_permutation_hits_every_value_once(spark):
     from pyspark.sql import functions as F
     moved = spark.range(77).select(pseudonyms.permute(F.col("id") % 7, F.floor(F.col("id") / 7), 7, 11, "t", "k").alias("m"))
