@@ -19,8 +19,30 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return quality_classifier.accepted(docs, quality_classifier.train(docs, read_table(spark, sf_dir, "labels")))
 
 
+def with_own_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """One row per ``doc_id``, none of them null.
+
+    Rows without an id get one of at least 2 ** 62 from their text, so equal texts
+    without ids count as one document. Of rows with one id the longest text stays.
+    Tables whose ids are unique already are returned as they are.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs
+    made = F.xxhash64("text").bitwiseAND(F.lit(2 ** 62 - 1)) + F.lit(2 ** 62)
+    known = docs.withColumn("doc_id", F.coalesce("doc_id", made))
+    # Tasks send on one row per id, so an id that many rows share is no burden to a single task.
+    longest = F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), F.xxhash64(*docs.columns)))
+    folder = new_work_dir(spark, "ids")
+    known.groupBy(F.col("doc_id").alias("id")).agg(longest.alias("row")).select("row.*").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every class of near duplicates the document with the smallest id."""
+    """Of every class of near duplicates the document with the smallest id.
+
+    Documents without an id and repeated ids are settled first, see ``with_own_ids``.
+    """
+    docs = with_own_ids(spark, docs)
     classes = similarity_join.similar_documents(docs, new_work_dir(spark, "jaccard"))
     return docs.join(classes.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 

@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from scopelens.llm import (archive, extraction, licences, packing, pseudonyms, quality_classifier, quality_rules,
                            sharding, similarity_join, tiling)
 from scopelens.llm.components import connected_components
@@ -174,6 +175,18 @@ def test_archive_round_trip(spark):
     assert {i: r["refers_to"] for i, r in found.items() if r["record_type"] == "revisit"} == {4: 6, 5: 6}
 
 
+def test_near_duplicates_without_or_with_repeated_ids(spark):
+    rng = random.Random(8)
+    one, two, three, four = (" ".join(made_up_words(rng, 30)) for _ in range(4))
+    rows = [(None, one), (None, one), (None, two), (None, None), (5, two), (7, three), (9, four), (9, four + " more")]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows + [(7, three)] * 50], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    found = kept.collect()
+    assert kept.columns == docs.columns and len({r["doc_id"] for r in found} - {None}) == len(found)
+    assert Counter(r["text"] for r in found) == Counter([one, None, two, three, four + " more"])
+    assert {r["doc_id"] for r in found if r["doc_id"] < 2 ** 62} == {5, 7, 9}
+
+
 @pytest.mark.parametrize("capacity", [16, 100])
 def test_window_plan_uses_every_piece_once(capacity):
     rng = random.Random(capacity)
