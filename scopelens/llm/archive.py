@@ -23,7 +23,9 @@ def _header_block(min_bytes: int) -> Column:
     return F.concat(
         F.lit(f"WARC/1.1{CRLF}"),
         line("WARC-Type", F.col("record_type")),
-        line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit(">"))),
+        line("WARC-Record-ID", F.coalesce(
+            F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit(">")),
+            F.concat(F.lit("<urn:unnumbered-page:"), F.sha2(F.concat_ws(" ", "digest", url), 256), F.lit(">")))),
         line("WARC-Target-URI", url),
         F.when(revisit, line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("keeper"), F.lit(">"))))
         .otherwise(""),
@@ -43,18 +45,22 @@ def write_archive(pages: DataFrame, folder: str, min_bytes: int = MIN_REVISIT_BY
     equal payloads of at least ``min_bytes`` bytes the one with the largest
     ``page_id`` becomes the response and the others revisit it. Digests and the
     payload's length must both agree for payloads to count as equal.
+
+    Repeated rows give one record each. Pages without ``page_id`` are named by their
+    URL and payload; they revisit a page with an id, or are responses if none has
+    their payload.
     """
     body = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     light = pages.select("page_id", "url", F.sha2(body, 256).alias("digest"), F.sha1(body).alias("sha1"),
                          F.octet_length(body).cast("long").alias("bytes"))
     keepers = light.groupBy("digest", "bytes").agg(F.max("page_id").alias("keeper"))
     typed = light.join(keepers, ["digest", "bytes"]).withColumn(
-        "record_type", F.when((F.col("bytes") >= min_bytes) & (F.col("page_id") != F.col("keeper")), "revisit")
+        "record_type", F.when((F.col("bytes") >= min_bytes) & (~F.col("page_id").eqNullSafe(F.col("keeper"))), "revisit")
         .otherwise("response"))
     typed.select("digest", _header_block(min_bytes).alias("header")).write.parquet(f"{folder}/headers")
-    (pages.select("page_id", body.alias("payload")).join(keepers.select(F.col("keeper").alias("page_id")), "page_id",
-                                                         "left_semi")
-     .select(F.sha2("payload", 256).alias("digest"), "payload").write.parquet(f"{folder}/payloads"))
+    (pages.select(body.alias("payload"))
+     .groupBy(F.sha2("payload", 256).alias("digest"), F.octet_length("payload").alias("bytes"))
+     .agg(F.first("payload").alias("payload")).select("digest", "payload").write.parquet(f"{folder}/payloads"))
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +73,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                 .withColumn("digest", F.when(F.sha2("payload", 256) == F.col("digest"), F.col("digest"))
                             .otherwise(F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest"))))))
     return spark.read.parquet(f"{folder}/headers").join(payloads, "digest").select(
-        field("WARC-Record-ID", "<urn:page:(-?\\d+)>").cast("long").alias("page_id"),
+        field("WARC-Record-ID", "<urn:page:(-?\\d+)>").try_cast("long").alias("page_id"),
         field("WARC-Target-URI", "([^\r]*)").alias("url"),
         field("WARC-Type", "(\\w+)").alias("record_type"),
         F.expr("try_cast(" + "regexp_extract(header, '\r\nWARC-Refers-To: <urn:page:(-?[0-9]+)>', 1) AS long)")

@@ -175,6 +175,18 @@ def test_archive_round_trip(spark):
     assert {i: r["refers_to"] for i, r in found.items() if r["record_type"] == "revisit"} == {4: 6, 5: 6}
 
 
+def test_archive_of_repeated_and_unnumbered_pages(spark):
+    rows = [(1, "a", "x" * 2000)] * 5 + [(None, "b", "only here"), (None, "c", "y" * 2000), (None, "d", "x" * 2000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    folder = new_work_dir(spark, "test")
+    archive.write_archive(pages, folder)
+    assert spark.read.parquet(f"{folder}/payloads").count() == 3
+    found = archive.read_archive(spark, folder).collect()
+    assert Counter((r["page_id"], r["url"], bytes(r["payload"]).decode()) for r in found) == Counter(rows)
+    assert {(r["url"], r["record_type"], r["refers_to"]) for r in found} == {
+        ("a", "response", None), ("b", "response", None), ("c", "response", None), ("d", "revisit", 1)}
+
+
 def test_near_duplicates_without_or_with_repeated_ids(spark):
     rng = random.Random(8)
     one, two, three, four = (" ".join(made_up_words(rng, 30)) for _ in range(4))
