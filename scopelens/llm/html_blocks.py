@@ -6,9 +6,11 @@ import html
 import re
 from typing import NamedTuple
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b(?:[^"'>]|"[^"]*"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^"'>]++|"[^"]*+"|'[^']*+')*+)>
+# Quotes enclose a value only directly after an equals sign; elsewhere they are plain characters.
+ATTRIBUTES = r"""(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+))?+)*+"""
+TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)
+    |<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b{ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)
+    |<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>{ATTRIBUTES})>
     |<[a-z/!?][^>]*>?""", re.I | re.S | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "

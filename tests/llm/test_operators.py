@@ -139,6 +139,17 @@ def test_extraction_of_odd_pages(spark):
     assert found == {0: "", 1: "", 2: "", 3: "One & two\n\nThree.", 4: "Whole text."}
 
 
+@pytest.mark.parametrize("tag", ["<img alt='Bob's dog'>", "<br \">", "<a title=it's>", "<img alt=\"5\" wide\" src=x>",
+                                 "<img title = 'a > b'>", "<a href=/x/?q='>"])
+def test_stray_quotes_swallow_no_text(tag):
+    page = f"<article><p>{tag}Text they don't want to lose.</p><p class=\"end\">More.</p></article>"
+    assert [b.text for b in leaf_blocks(page)] == ["Text they don't want to lose.", "More."]
+
+
+def test_value_that_never_ends():
+    assert [b.text for b in leaf_blocks("<p><img alt='never closed>Text.</p>")] == ["Text."]
+
+
 def test_viterbi_finds_the_best_path():
     rng = np.random.default_rng(5)
     for n in range(1, 7):
