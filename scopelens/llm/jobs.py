@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scopelens.llm import (archive, extraction, licences, packing, pseudonyms, quality_classifier, quality_rules,
-                            sharding, similarity_join, tiling)
+from scopelens.llm import (archive, extraction, language_model, licences, packing, pseudonyms, quality_classifier,
+                           quality_rules, sharding, similarity_join, tiling)
 from scopelens.sources.tables import new_work_dir, read_table
 
 # Jobs that run on their own share this key; pass a secret one to the operator.
@@ -63,3 +64,10 @@ def extract_main_texts(spark: SparkSession, tables: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Give all documents the class of near duplicates that they belong to."""
     return similarity_join.similar_documents(read_table(spark, tables, "documents"), new_work_dir(spark, "jaccard"))
+
+
+def score_fluency(spark: SparkSession, tables: str) -> DataFrame:
+    """Score all documents with a language model learnt from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return language_model.score_texts(read_table(spark, tables, "documents"), held_out,
+                                      new_work_dir(spark, "language-model"))
