@@ -89,6 +89,36 @@ def tfidf_vectors(weights: DataFrame, vocabulary: DataFrame, keys: Sequence[str]
                           F.transform("e", lambda s: s["weight"]).alias("values")).withColumn("size", F.lit(width))
 
 
+def split_vectors(rows: DataFrame, splits: Sequence[int], text: str = "text_excerpt",
+                  size: int = config.VOCABULARY_SIZE) -> DataFrame:
+    """(split, row_id, fold, label, indices, values): TF-IDF of all rows under the vocabulary of each split.
+
+    ``rows`` has (row_id, ``text``, label, fold). Split s learns its terms and their
+    idf from the rows outside fold s, and holds vectors for the rows of all folds.
+    """
+    terms = term_array(normalize_text(F.col(text)), config.ENGLISH_STOP_WORDS, config.MIN_TOKEN_CHARS)
+    counts = (rows.select("row_id", "fold", F.explode(terms).alias("term"))
+              .groupBy("row_id", "fold", "term").agg(F.count(F.lit(1)).alias("count")))
+    split = F.explode(F.array(*map(F.lit, splits))).alias("split")
+    taught = F.col("fold") != F.col("split")
+    sizes = rows.select("fold", split).where(taught).groupBy("split").agg(F.count(F.lit(1)).alias("n"))
+    stats = (counts.select("term", "count", "fold", split).where(taught).groupBy("split", "term")
+             .agg(F.sum("count").alias("tf"), F.count(F.lit(1)).alias("df")))
+    ranked = stats.withColumn("rank", F.row_number().over(Window.partitionBy("split").orderBy(F.desc("tf"), "term")))
+    # At most ``size`` rows per split.
+    vocabulary = ranked.where(F.col("rank") <= size).join(F.broadcast(sizes), "split").select(
+        "split", "term", (F.col("rank") - 1).alias("i"),
+        (F.log((1.0 + F.col("n")) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
+    weighted = (counts.select("row_id", "fold", "term", "count", split).join(F.broadcast(vocabulary), ["split", "term"])
+                .groupBy("split", "row_id", "fold")
+                .agg(F.array_sort(F.collect_list(F.struct("i", (F.col("count") * F.col("idf")).alias("w")))).alias("e")))
+    length = F.sqrt(F.aggregate("e", F.lit(0.0), lambda total, x: total + x["w"] * x["w"]))
+    return (rows.select("row_id", "fold", "label", split).join(weighted, ["split", "row_id", "fold"], "left")
+            .select("split", "row_id", "fold", "label",
+                    F.coalesce(F.transform("e", lambda x: x["i"]), F.array().cast("array<int>")).alias("indices"),
+                    F.coalesce(F.transform("e", lambda x: x["w"] / length), F.array().cast("array<double>")).alias("values")))
+
+
 def top_terms_by_label(term_counts: DataFrame, k: int = 20) -> DataFrame:
     """(label, rank, term, count): the ``k`` most frequent terms of each label."""
     per = term_counts.groupBy("label", "term").agg(F.sum("count").cast("long").alias("count"))

@@ -5,27 +5,20 @@
   smoothed idf (``ln((1 + n) / (1 + df)) + 1``) with Spark aggregates and
   returns built-in stages: count vector, idf scaling, L2 normalisation.
 * ``BalancedLinear`` - logistic regression or linear SVM with balanced class
-  weights computed on the rows being fitted, and the penalty written as
-  ``0.5 |w|^2 + C * sum(weight * loss)``. Spark minimises
-  ``sum(weight * loss) / sum(weight) + regParam * 0.5 |w|^2``, so
-  ``regParam = 1 / (C * sum(weight))``, without feature standardisation.
-* ``MacroF1Evaluator`` - unweighted mean of per-class F1 over the classes
-  seen in either column, computed as one aggregate.
-
-Inside ``CrossValidator`` the vocabulary, idf and class weights are fitted
-on the training folds only, since they are part of the estimator.
+  weights computed on the rows being fitted. It minimises
+  ``0.5 |w|^2 + C * sum(weight * loss)`` and returns a ``LinearModel``.
 """
 
 from __future__ import annotations
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.evaluation import Evaluator
+import numpy as np
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector, Vectors
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasOutputCol, HasPredictionCol
+from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +26,7 @@ from pyspark.sql import functions as F
 from scopelens import config
 from scopelens.functions.text import normalize_text, terms as term_array
 from scopelens.operators.features import fit_vocabulary
+from scopelens.operators.linear import Fit, fit_linear, sparse_columns
 
 
 class ExcerptTerms(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -75,92 +69,77 @@ class TfidfFeaturizer(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadabl
         counts = (rows.select("_doc", F.explode(col).alias("term"))
                   .groupBy("_doc", "term").agg(F.count(F.lit(1)).alias("count")))
         # At most ``size`` rows reach the driver.
-        vocab = fit_vocabulary(counts, n, self.getOrDefault(self.size)).orderBy("rank").collect()
-        terms = [r.term for r in vocab] or ["\u0000"]
-        idf = [float(r.idf) for r in vocab] or [0.0]
-        out = self.getOutputCol()
-        return PipelineModel(stages=[
-            CountVectorizerModel.from_vocabulary(terms, inputCol=col, outputCol=out + "_tf"),
-            ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol=out + "_tf", outputCol=out + "_raw"),
-            Normalizer(p=2.0, inputCol=out + "_raw", outputCol=out),
-        ])
+        vocabulary = fit_vocabulary(counts, n, self.getOrDefault(self.size)).orderBy("rank").collect()
+        return tfidf_model([r.term for r in vocabulary], [r.idf for r in vocabulary], col, self.getOutputCol())
 
 
-class BalancedLinear(Estimator, HasLabelCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Class-balanced linear classifier on a ``features`` column."""
+def tfidf_model(terms: list[str], idf: list[float], input_col: str = "terms", output_col: str = "features") -> PipelineModel:
+    """Built-in stages that turn terms into TF-IDF vectors of length one over a given vocabulary."""
+    return PipelineModel(stages=[
+        CountVectorizerModel.from_vocabulary(terms or ["\u0000"], inputCol=input_col, outputCol=output_col + "_tf"),
+        ElementwiseProduct(scalingVec=Vectors.dense(idf or [0.0]), inputCol=output_col + "_tf", outputCol=output_col + "_raw"),
+        Normalizer(p=2.0, inputCol=output_col + "_raw", outputCol=output_col),
+    ])
+
+
+class LinearModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``margin``, ``probability`` of label 1 (null for SVMs) and ``prediction`` to rows with ``features``."""
 
     family = Param(Params._dummy(), "family", "'logistic' or 'svm'", TypeConverters.toString)
-    C = Param(Params._dummy(), "C", "inverse regularisation strength", TypeConverters.toFloat)
-    maxIter = Param(Params._dummy(), "maxIter", "solver iterations", TypeConverters.toInt)
-    tol = Param(Params._dummy(), "tol", "solver tolerance", TypeConverters.toFloat)
+    weights = Param(Params._dummy(), "weights", "one weight per feature", TypeConverters.toListFloat)
+    offset = Param(Params._dummy(), "offset", "intercept", TypeConverters.toFloat)
 
     @keyword_only
-    def __init__(self, family="logistic", C=1.0, labelCol="label", maxIter=1000, tol=1e-8):
+    def __init__(self, family="logistic", weights=None, offset=0.0):
         super().__init__()
-        self._set(**self._input_kwargs)
-        self._setDefault(family="logistic", C=1.0, labelCol="label", maxIter=1000, tol=1e-8)
-
-    def _fit(self, dataset: DataFrame):
-        label = self.getLabelCol()
-        # One row per class reaches the driver.
-        counts = {r[0]: r[1] for r in dataset.groupBy(label).count().collect()}
-        n, k = sum(counts.values()), len(counts)
-        weight = None
-        for cls, c in counts.items():
-            w = F.lit(n / (k * c))
-            weight = F.when(F.col(label) == cls, w) if weight is None else weight.when(F.col(label) == cls, w)
-        weighted = dataset.withColumn("_weight", weight.cast("double")).withColumn(
-            "_y", F.col(label).cast("double"))
-        # Balanced weights sum to n.
-        reg = 1.0 / (self.getOrDefault(self.C) * n)
-        common = dict(featuresCol="features", labelCol="_y", weightCol="_weight", regParam=reg,
-                      standardization=False, fitIntercept=True, maxIter=self.getOrDefault(self.maxIter),
-                      tol=self.getOrDefault(self.tol))
-        if self.getOrDefault(self.family) == "svm":
-            est = LinearSVC(**common)
-        else:
-            est = LogisticRegression(elasticNetParam=0.0, family="binomial", **common)
-        return est.fit(weighted)
-
-
-class MacroF1Evaluator(Evaluator, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Macro-F1 of (label, prediction) rows; larger is better."""
+        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
-    @keyword_only
-    def __init__(self, labelCol="label", predictionCol="prediction"):
-        super().__init__()
-        self._set(**self._input_kwargs)
-        self._setDefault(labelCol="label", predictionCol="prediction")
+    @property
+    def coefficients(self) -> DenseVector:
+        return Vectors.dense(self.getOrDefault(self.weights))
+
+    @property
+    def intercept(self) -> float:
+        return self.getOrDefault(self.offset)
 
-    def _evaluate(self, dataset: DataFrame) -> float:
-        from scopelens.operators.metrics import per_class
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        products = F.zip_with(vector_to_array("features"), F.lit(np.array(self.getOrDefault(self.weights))),
+                              lambda x, w: x * w)
+        chance = 1 / (1 + F.exp(-F.col("margin"))) if self.getOrDefault(self.family) == "logistic" else F.lit(None)
+        return (dataset.withColumn("margin", F.aggregate(products, F.lit(self.intercept), lambda total, x: total + x))
+                .withColumn("probability", chance.cast("double"))
+                .withColumn("prediction", (F.col("margin") > 0).cast("double")))
 
-        f1 = per_class(dataset, self.getLabelCol(), self.getPredictionCol()).agg(F.avg("f1")).first()[0]
-        return float(f1 or 0.0)
 
-    def isLargerBetter(self) -> bool:
-        return True
+class BalancedLinear(Estimator, HasLabelCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Class-balanced linear classifier on a ``features`` column."""
 
+    family = Param(Params._dummy(), "family", "'logistic' or 'svm'", TypeConverters.toString)
+    C = Param(Params._dummy(), "C", "inverse regularisation strength", TypeConverters.toFloat)
 
-def text_pipeline(family: str = "logistic", C: float = 1.0, text_col: str = "text_excerpt",
-                  size: int = config.VOCABULARY_SIZE, min_chars: int = config.MIN_TOKEN_CHARS,
-                  tol: float = 1e-8, max_iter: int = 1000) -> Pipeline:
-    """terms -> TF-IDF -> balanced linear model, as one estimator."""
-    return Pipeline(stages=[
-        ExcerptTerms(inputCol=text_col, outputCol="terms", minChars=min_chars),
-        TfidfFeaturizer(inputCol="terms", outputCol="features", size=size),
-        BalancedLinear(family=family, C=C, tol=tol, maxIter=max_iter),
-    ])
+    @keyword_only
+    def __init__(self, family="logistic", C=1.0, labelCol="label"):
+        super().__init__()
+        self._set(**self._input_kwargs)
+        self._setDefault(family="logistic", C=1.0, labelCol="label")
 
+    def _fit(self, dataset: DataFrame) -> LinearModel:
+        fit = Fit(0, self.getOrDefault(self.family), self.getOrDefault(self.C))
+        values = vector_to_array("features")
+        size = dataset.select(F.size(values)).first()
+        rows = dataset.select(F.lit(0).alias("split"), F.col(self.getLabelCol()).alias("label"), *sparse_columns(values))
+        found = fit_linear(rows, [fit], size[0] if size else 1)[fit]
+        return LinearModel(family=fit.family, weights=found[:-1].tolist(), offset=float(found[-1]))
 
-def linear_stage(pipeline: Pipeline) -> BalancedLinear:
-    return pipeline.getStages()[-1]
 
+def text_features(text_col: str = "text_excerpt", size: int = config.VOCABULARY_SIZE,
+                  min_chars: int = config.MIN_TOKEN_CHARS) -> Pipeline:
+    """terms -> TF-IDF."""
+    return Pipeline(stages=[ExcerptTerms(inputCol=text_col, outputCol="terms", minChars=min_chars),
+                            TfidfFeaturizer(inputCol="terms", outputCol="features", size=size)])
 
-def positive_score(predictions: DataFrame, family: str) -> F.Column:
-    """Probability of label 1 for logistic models, the margin for SVMs."""
-    from pyspark.ml.functions import vector_to_array
 
-    if family == "svm":
-        return vector_to_array(F.col("rawPrediction"))[1]
-    return vector_to_array(F.col("probability"))[1]
+def text_pipeline(family: str = "logistic", C: float = 1.0, text_col: str = "text_excerpt",
+                  size: int = config.VOCABULARY_SIZE, min_chars: int = config.MIN_TOKEN_CHARS) -> Pipeline:
+    """terms -> TF-IDF -> balanced linear model, as one estimator."""
+    return Pipeline(stages=[*text_features(text_col, size, min_chars).getStages(), BalancedLinear(family=family, C=C)])

@@ -9,15 +9,17 @@ import os
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scopelens import config
+from scopelens.operators import features as FE
+from scopelens.operators import linear as LN
 from scopelens.operators import metrics as M
 from scopelens.operators import models as ML
 from scopelens.operators import networks as NN
 from scopelens.operators import sampling as S
-from scopelens.operators.oversampling import smote_exact, smote_lsh
+from scopelens.operators.oversampling import smote_exact, smote_lsh, smote_splits
 from scopelens.plans import reports
 from scopelens.plans.excerpts import train_rows, validation_rows
 from scopelens.sources.tables import new_work_dir, read_table
@@ -31,72 +33,107 @@ def _train_text(spark: SparkSession, tables: str) -> DataFrame:
     return train_rows(spark, tables, ("row_id", "text_excerpt", "label", "exchange"))
 
 
-def _predict_text(model: PipelineModel, rows: DataFrame, family: str) -> DataFrame:
-    out = model.transform(rows)
-    return out.select("row_id", "label", ML.positive_score(out, family).alias("score"),
-                      F.col("prediction").cast("int").alias("prediction"))
-
-
-# Solver settings per family for a final fit: the logistic loss converges
-# tightly in a few dozen iterations; the hinge loss needs many more.
-FINAL_SOLVER = {"logistic": dict(tol=1e-8, max_iter=1000), "svm": dict(tol=1e-6, max_iter=300)}
-# Fold fits only rank the grid values, so they stop earlier.
-FOLD_SOLVER = dict(tol=1e-4, max_iter=100)
+def _predict_text(model: PipelineModel, rows: DataFrame, score: str) -> DataFrame:
+    return model.transform(rows).select("row_id", "label", score, F.col("prediction").cast("int").alias("prediction"))
 
 
 def fit_text_model(train: DataFrame, family: str, C: float = 1.0) -> PipelineModel:
-    return ML.text_pipeline(family, C, **FINAL_SOLVER[family]).fit(train)
+    return ML.text_pipeline(family, C).fit(train)
 
 
 def fit_logistic_classifier(spark: SparkSession, tables: str, C: float = 1.0) -> DataFrame:
     """Validation probabilities and predictions of the balanced logistic model."""
     model = fit_text_model(_train_text(spark, tables), "logistic", C)
-    return _predict_text(model, validation_rows(spark, tables), "logistic").withColumnRenamed("score", "probability")
+    return _predict_text(model, validation_rows(spark, tables), "probability")
 
 
 def fit_linear_svm(spark: SparkSession, tables: str, C: float = 1.0) -> DataFrame:
     """Validation margins and predictions of the balanced linear SVM."""
     model = fit_text_model(_train_text(spark, tables), "svm", C)
-    return _predict_text(model, validation_rows(spark, tables), "svm").withColumnRenamed("score", "margin")
+    return _predict_text(model, validation_rows(spark, tables), "margin")
+
+
+def score_folds(rows: DataFrame, grid_c=C_GRID, oversample: bool = True, seed: int = 42) -> DataFrame:
+    """(split, family, c, rows, accuracy, precision, recall, f1): every fold scored by models of the others.
+
+    ``rows`` has (row_id, text_excerpt, label, fold). Vocabulary, idf, class weights
+    and, if wanted, synthetic minority rows come from the other folds alone. The
+    models of all folds, families and values of C are fitted together.
+    """
+    folds = [r.fold for r in rows.select("fold").distinct().collect()]
+    vectors = FE.split_vectors(rows, folds).persist()
+    taught = vectors.where("fold != split")
+    learn = taught.select("split", "label", "indices", "values")
+    if oversample:
+        learn = learn.unionByName(smote_splits(taught, config.VOCABULARY_SIZE, seed=seed))
+    fits = [LN.Fit(fold, family, float(c)) for fold in folds for family in FAMILIES for c in grid_c]
+    models = LN.fit_linear(learn, fits, config.VOCABULARY_SIZE)
+    scored = LN.margins(vectors.where("fold = split"), models).withColumn("prediction", (F.col("margin") > 0).cast("int"))
+    return (scored.groupBy("split", "family", "c").agg(F.count(F.lit(1)).alias("rows"), *M.cell_counts())
+            .select("split", "family", "c", "rows", *M.macro_from_counts()))
 
 
-def _cross_validate(train: DataFrame, family: str, grid_c, seed: int = 42, parallelism: int = 3):
-    folds = S.stratified_folds(train, seed=seed).persist()
-    pipe = ML.text_pipeline(family, **FOLD_SOLVER)
-    lin = ML.linear_stage(pipe)
-    grid = ParamGridBuilder().addGrid(lin.C, list(grid_c)).build()
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=ML.MacroF1Evaluator(),
-                        foldCol="fold", numFolds=5, parallelism=parallelism)
-    model = cv.fit(folds)
-    folds.unpersist()
-    return model
+def tuning_scores(train: DataFrame, seed: int = 42) -> DataFrame:
+    """(model, c, mean_f1, spread, chosen): macro-F1 over five stratified folds for both
+    text models and every C; the best mean is chosen, of equals the smaller C."""
+    scores = score_folds(S.stratified_folds(train, seed=seed), seed=seed)
+    means = scores.groupBy(F.col("family").alias("model"), "c").agg(
+        F.avg("f1").alias("mean_f1"), (2 * F.stddev_pop("f1")).alias("spread"))
+    best = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("mean_f1"), "c")) == 1
+    return means.withColumn("chosen", best)
 
 
-def _tuning_rows(train: DataFrame):
-    rows = []
-    for family in FAMILIES:
-        cvm = _cross_validate(train, family, C_GRID)
-        means = list(cvm.avgMetrics)
-        best = max(range(len(C_GRID)), key=lambda i: (means[i], -C_GRID[i]))
-        rows.extend((family, float(c), float(m), i == best) for i, (c, m) in enumerate(zip(C_GRID, means)))
-    return rows
+def _chosen_c(train: DataFrame) -> dict[str, float]:
+    return {r.model: r.c for r in tuning_scores(train).where("chosen").collect()}
 
 
 def tune_regularisation_grid(spark: SparkSession, tables: str) -> DataFrame:
     """Mean five-fold macro-F1 per model and C, with the chosen C marked."""
-    rows = _tuning_rows(_train_text(spark, tables))
-    return spark.createDataFrame(rows, "model string, c double, mean_f1 double, chosen boolean")
+    return tuning_scores(_train_text(spark, tables)).drop("spread")
 
 
 def cross_validated_macro_f1(spark: SparkSession, tables: str) -> DataFrame:
     """Mean and twice the population spread of five-fold macro-F1 per tuned model."""
-    train = _train_text(spark, tables)
-    chosen = {m: c for m, c, _f1, ok in _tuning_rows(train) if ok}
-    out = []
-    for family in FAMILIES:
-        cvm = _cross_validate(train, family, [chosen[family]], seed=42)
-        out.append((family, chosen[family], float(cvm.avgMetrics[0]), 2.0 * float(cvm.stdMetrics[0])))
-    return spark.createDataFrame(out, "model string, c double, mean_f1 double, spread double")
+    return tuning_scores(_train_text(spark, tables)).where("chosen").select("model", "c", "mean_f1", "spread")
+
+
+def fold_scores_by_source(spark: SparkSession, tables: str) -> DataFrame:
+    """Macro-F1 of the text models over folds that keep source files whole and over
+    plain folds. The gap between both shows how much repeated excerpts leak."""
+    rows = train_rows(spark, tables, ("row_id", "text_excerpt", "label", "original_filename"))
+    found = []
+    for scheme, key in (("source", F.col("original_filename")), ("row", F.col("row_id").cast("string"))):
+        fold = F.conv(F.substring(F.md5(F.coalesce(key, F.lit(""))), 1, 8), 16, 10).cast("long") % 5
+        found.append(score_folds(rows.withColumn("fold", fold.cast("int")), (1.0,), oversample=False).select(
+            F.lit(scheme).alias("scheme"), F.col("family").alias("model"), F.col("split").alias("fold"), "rows",
+            F.col("f1").alias("macro_f1")))
+    return found[0].unionByName(found[1])
+
+
+def train_oversampled(train: DataFrame, validation: DataFrame, folder: str, seed: int = 42) -> DataFrame:
+    """Both text models fitted with synthetic minority rows, saved under ``folder``, and their validation scores."""
+    features = ML.text_features().fit(train)
+    rows = features.transform(train).select(F.lit(0).alias("split"), "row_id", "label",
+                                            *LN.sparse_columns(vector_to_array("features"))).persist()
+    made = smote_splits(rows, config.VOCABULARY_SIZE, seed=seed).persist()
+    chosen, n, synthetic = _chosen_c(train), rows.count(), made.count()
+    fits = [LN.Fit(0, family, chosen[family]) for family in FAMILIES]
+    found = LN.fit_linear(rows.drop("row_id").unionByName(made), fits, config.VOCABULARY_SIZE)
+    results = []
+    for fit, weights in found.items():
+        model = PipelineModel(stages=[*features.stages, ML.LinearModel(
+            family=fit.family, weights=weights[:-1].tolist(), offset=float(weights[-1]))])
+        model.write().save(os.path.join(folder, fit.family))
+        results.append(model.transform(validation).agg(*M.cell_counts()).select(
+            F.lit(fit.family).alias("model"), F.lit(fit.c).alias("c"), F.lit(n + synthetic).cast("long").alias("train_rows"),
+            F.lit(synthetic).cast("long").alias("synthetic_rows"), "tn", "fp", "fn", "tp", *M.macro_from_counts()))
+    return results[0].unionByName(results[1])
+
+
+def train_oversampled_text_models(spark: SparkSession, tables: str) -> DataFrame:
+    """Validation scores of the text models trained with an oversampled minority label."""
+    return train_oversampled(_train_text(spark, tables), validation_rows(spark, tables),
+                             new_work_dir(spark, "oversampled-models"))
 
 
 def model_roundtrip_check(spark: SparkSession, tables: str) -> DataFrame:
@@ -159,7 +196,7 @@ def fit_mlp_classifier(spark: SparkSession, tables: str, max_iter: int = 200) ->
 
 
 def early_stopping_mlp(spark: SparkSession, tables: str) -> DataFrame:
-    """Per-round training and validation loss, with the kept round marked."""
+    """Training and validation loss per epoch, with the kept epoch marked."""
     tr, va, _ = _network_inputs(spark, tables)
     _model, history = NN.train_with_early_stopping(tr, va, "row_id", new_work_dir(spark, "network"))
     return spark.createDataFrame(history, "epoch int, train_loss double, val_loss double, kept boolean")
@@ -209,16 +246,16 @@ def train_and_select_frames(spark: SparkSession, train: DataFrame, val: DataFram
     models = {}
     text_families = [f for f in families if f in FAMILIES]
     if text_families:
-        tuned = {m: c for m, c, _f, ok in _tuning_rows(train) if ok and m in text_families}
+        tuned = _chosen_c(train)
         for family in text_families:
             model = fit_text_model(train, family, tuned[family])
             models[family] = model
-            results[family] = _predict_text(model, val, family)
+            results[family] = _predict_text(model, val, "margin")
     if "network" in families and vectors is not None:
         tr = vectors.where(F.col("split") == "train").join(train.select("row_id", "label"), "row_id")
         va = vectors.where(F.col("split") == "validation").join(val.select("row_id", "label"), "row_id")
         tr_u, va_c, pca = _network_inputs_from(tr, va)
-        net, _history = NN.train_with_early_stopping(tr_u, va_c, "row_id", os.path.join(model_dir, "network_rounds"))
+        net, _history = NN.train_with_early_stopping(tr_u, va_c, "row_id", os.path.join(model_dir, "network_epochs"))
         models["network"] = NN.with_components(pca, net)
         results["network"] = _network_predictions(net, va_c)
     scores = {f: _macro_row(p) for f, p in results.items()}
@@ -251,6 +288,4 @@ def score_reports_with_saved_model(spark: SparkSession, tables: str, model_path:
     except Exception as exc:
         raise FileNotFoundError(f"no saved model at {model_path}") from exc
     rows = reports.label_report_files(spark, tables).select("path", "text_excerpt")
-    out = model.transform(rows)
-    prob = (vector_to_array("probability")[1] if "probability" in out.columns else F.lit(None).cast("double"))
-    return out.select("path", F.col("prediction").cast("int").alias("prediction"), prob.alias("probability"))
+    return model.transform(rows).select("path", F.col("prediction").cast("int").alias("prediction"), "probability")

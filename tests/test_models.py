@@ -2,15 +2,19 @@
 against a brute-force neighbour search, approximate statistics within their
 error bounds, and held-out quality against the majority baseline."""
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
+from scopelens.operators import features as FE
+from scopelens.operators import linear as LN
 from scopelens.operators import models as ML
 from scopelens.operators import networks as NN
-from scopelens.operators.oversampling import block_knn, smote_exact, smote_lsh
+from scopelens.operators.oversampling import block_knn, smote_exact, smote_lsh, smote_splits
 from scopelens.plans import excerpts, models
 
 
@@ -54,22 +58,65 @@ def test_logistic_fit_is_the_weighted_optimum(spark, tables_small):
     assert np.abs(grad_w).max() < 1e-3 and abs(grad_b) < 1e-3
 
 
-def test_svm_objective_not_beaten_by_perturbation(spark, tables_small):
+@pytest.mark.parametrize("c", [0.1, 1.0])
+def test_svm_fit_closes_the_duality_gap(spark, tables_small, c):
     X, y, _m, train = _features(spark, tables_small)
-    model = ML.text_pipeline("svm", 1.0, tol=1e-6, max_iter=300).fit(train).stages[-1]
+    model = ML.text_pipeline("svm", c).fit(train).stages[-1]
     w, b = model.coefficients.toArray(), model.intercept
-    n, counts = len(y), {c: (y == c).sum() for c in (0.0, 1.0)}
-    sw = np.array([n / (2 * counts[c]) for c in y])
+    n, counts = len(y), {k: (y == k).sum() for k in (0.0, 1.0)}
+    cost = c * np.array([n / (2 * counts[k]) for k in y])
     s = 2 * y - 1
-
-    def obj(w, b):
-        return 0.5 * w @ w + (sw * np.maximum(0, 1 - s * (X @ w + b))).sum()
-
-    base = obj(w, b)
-    rng = np.random.default_rng(0)
-    for _ in range(20):
-        dw = rng.normal(size=w.shape) * 1e-2
-        assert obj(w + dw, b) >= base - 1e-3 * max(1.0, base)
+    short = 1 - s * (X @ w + b)
+    primal = 0.5 * w @ w + cost @ np.maximum(0, short)
+    # Rows beyond the margin carry their whole cost; those at the margin make up w.
+    alpha = cost * np.clip(short / LN.LAST_WIDTH, 0, 1)
+    at = (short > 0) & (alpha < cost)
+    rest = np.append(w - (alpha * s * ~at) @ X, -(alpha * s * ~at).sum())
+    alpha[at] = np.linalg.lstsq((s[at, None] * np.column_stack([X[at], np.ones(at.sum())])).T, rest, rcond=None)[0]
+    assert (alpha > -1e-6).all() and (alpha < cost + 1e-6).all() and abs(alpha @ s) < 1e-6
+    dual_w = (alpha * s) @ X
+    gap = primal - (alpha.sum() - 0.5 * dual_w @ dual_w)
+    # |w - optimum|^2 is at most twice the gap, and rows have length one.
+    assert -1e-9 < gap < 5e-7
+
+
+def test_fits_of_several_splits_equal_single_fits(spark):
+    rng = np.random.default_rng(4)
+    rows = [(split, int(rng.random() < 0.4), sorted(rng.choice(12, 4, replace=False).tolist()), rng.random(4).tolist())
+            for split in (0, 1, 2) for _ in range(30)] + [(7, 1, [0], [1.0])]
+    frame = spark.createDataFrame(rows, "split int, label int, indices array<int>, values array<double>").repartition(5)
+    fits = [LN.Fit(split, family, c) for split in (0, 1, 2) for family in ("logistic", "svm") for c in (0.1, 1.0)]
+    together = LN.fit_linear(frame, fits + [LN.Fit(7, "svm", 1.0)], 12)
+    assert together[LN.Fit(7, "svm", 1.0)].tolist() == [0.0] * 12 + [1.0]  # one label only
+    for fit in fits[::3]:
+        alone = LN.fit_linear(frame.where(F.col("split") == fit.split), [fit], 12)[fit]
+        assert np.allclose(alone, together[fit], atol=1e-5)
+
+
+def test_split_vectors_learn_from_the_other_folds(spark, tables_small):
+    rows = models._train_text(spark, tables_small).withColumn("fold", (F.col("row_id") % 3).cast("int"))
+    vectors = FE.split_vectors(rows, [0, 1, 2]).where("split = 1").toPandas().set_index("row_id")
+    features = ML.text_features().fit(rows.where("fold != 1")).transform(rows).select("row_id", "features").collect()
+    assert len(features) == len(vectors)
+    for r in features:
+        expected = np.zeros(600)
+        expected[vectors.loc[r.row_id, "indices"]] = vectors.loc[r.row_id, "values"]
+        assert np.allclose(r.features.toArray(), expected)
+
+
+def test_synthetic_rows_even_out_every_split(spark):
+    rng = np.random.default_rng(6)
+    points = {(split, i): (int(i < 5 + split), rng.random(4).round(1)) for split in (0, 1) for i in range(20)}
+    rows = [(split, i, label, np.flatnonzero(x).tolist(), x[x > 0].tolist()) for (split, i), (label, x) in points.items()]
+    made = smote_splits(spark.createDataFrame(
+        rows, "split int, row_id long, label int, indices array<int>, values array<double>"), 4).collect()
+    assert Counter((r.split, r.label) for r in made) == {(0, 1): 10, (1, 1): 8}
+    for r in made:
+        e = np.zeros(4)
+        e[r.indices] = r["values"]
+        few = {i: x for (split, i), (label, x) in points.items() if split == r.split and label == 1}
+        near = {i: sorted((np.linalg.norm(x - z), j) for j, z in few.items() if j != i)[:2] for i, x in few.items()}
+        assert any(abs(np.linalg.norm(e - few[i]) + np.linalg.norm(e - few[j]) - d) < 1e-9 for i in few for d, j in near[i])
 
 
 def test_roundtrip_predictions_identical(spark, tables_small):
@@ -200,6 +247,54 @@ def test_network_beats_majority_baseline(spark, tables_small):
     assert np.mean(f1s) >= base + 0.2
 
 
+def test_network_gradient_equals_finite_differences():
+    rng = np.random.default_rng(0)
+    layers, x, y = (3, 4, 2), rng.normal(size=(5, 3)), np.array([0, 1, 1, 0, 1])
+    weights = NN.first_weights(layers) + 0.1
+    loss, gradient = NN.loss_and_gradient(weights, layers, x, y)
+    for i in range(len(weights)):
+        step = np.zeros(len(weights))
+        step[i] = 1e-6
+        up, down = (NN.loss_and_gradient(weights + d, layers, x, y)[0] for d in (step, -step))
+        assert abs((up - down) / 2e-6 - gradient[i]) < 1e-7
+
+
+def test_batch_losses_by_hand(spark):
+    # Without weights every class is equally likely; a large offset makes class 1 certain.
+    layers = (1, 1, 2)
+    rows = spark.createDataFrame([(i, [0.5], int(i < 3)) for i in range(10)], "row_id long, components array<double>, label int")
+    assert NN.batch_loss(rows, "row_id", np.zeros(6), layers, 4) == pytest.approx(np.log(2))
+    sure = np.array([0.0, 0, 0, 0, 0, 5])
+    losses = {y: np.log(1 + np.exp(-5)) + 5 * (1 - y) for y in (0, 1)}
+    assert NN.batch_loss(rows, "row_id", sure, layers, 10) == pytest.approx((3 * losses[1] + 7 * losses[0]) / 10)
+    assert NN.batch_loss(rows, "row_id", sure, layers, 1, workers=3) == pytest.approx((3 * losses[1] + 7 * losses[0]) / 10)
+
+
+def test_trained_weights_make_the_same_stored_network(spark):
+    rng = np.random.default_rng(1)
+    layers, x = (3, 4, 2), rng.normal(size=(6, 3))
+    weights = NN.first_weights(layers) + 0.2
+    net = NN.with_weights(spark, weights, layers)
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "row_id long, components array<double>, label int")
+    for r in net.transform(NN.as_features(rows)).collect():
+        loss, _ = NN.loss_and_gradient(weights, layers, x[r.row_id:r.row_id + 1], np.array([1]))
+        assert r.probability[1] == pytest.approx(np.exp(-loss))
+
+
+def test_workers_share_an_epoch(spark):
+    rng = np.random.default_rng(2)
+    rows = spark.createDataFrame([(i, [float(i % 2) + 0.1 * rng.normal(), 1.0], i % 2) for i in range(400)],
+                                 "row_id long, components array<double>, label int")
+    for workers in (1, 4):
+        weights = NN.first_weights((2, 3, 2))
+        state, losses = np.concatenate([[0], weights, np.zeros(2 * len(weights))]), []
+        for epoch in range(8):
+            loss, state = NN.train_epoch(rows, "row_id", state, (2, 3, 2), shuffle=epoch, rate=0.05, workers=workers)
+            losses.append(loss)
+        assert losses[-1] < 0.2 < losses[0]
+        assert state[0] == pytest.approx(8 * 400 / 16 / workers, rel=0.1)
+
+
 def test_early_stopping_keeps_first_best_epoch(spark, tables_small):
     h = models.early_stopping_mlp(spark, tables_small).toPandas().sort_values("epoch")
     assert h.kept.sum() == 1 and len(h) <= 20
