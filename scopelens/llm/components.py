@@ -6,10 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-#: Up to so many edges, one task is faster than a shuffle for every step.
-EDGES_PER_TASK = 500_000
-
-
 def _hub(edges: DataFrame) -> DataFrame:
     return edges.groupBy("u").agg(F.min("v").alias("hub"))
 
@@ -30,15 +26,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = (links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
              .distinct().checkpoint())
     before = _state(edges)
-    # Without shuffles if the edges fit one task: their number never doubles.
-    gathered = (lambda df: df.coalesce(1)) if before["edges"] <= EDGES_PER_TASK else (lambda df: df)
     while True:
-        both = gathered(edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))))
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = (both.join(_hub(both), "u").where("v > u")
                  .select(F.col("v").alias("u"), F.least("u", "hub").alias("v")).distinct())
         small = large.join(_hub(large), "u")
-        after = (gathered(small.select(F.col("v").alias("u"), F.col("hub").alias("v"))
-                          .union(small.select("u", F.col("hub").alias("v")))).where("u <> v").distinct().checkpoint())
+        after = (small.select(F.col("v").alias("u"), F.col("hub").alias("v")).union(small.select("u", F.col("hub").alias("v")))
+                 .where("u <> v").distinct().checkpoint())
         edges, state = after, _state(after)
         if state == before:
             break

@@ -15,6 +15,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -28,6 +29,10 @@ CACHED_WORDS = 400_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: The one token of the vocabulary that is no run of bytes; it has the last id.
+END_OF_TEXT = "<|endoftext|>"
+
+
 class ByteTokenizer:
     """Byte-level BPE ids of a text, from a file of ranks.
 
@@ -39,21 +44,25 @@ class ByteTokenizer:
         import tiktoken
 
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table,
+                                          special_tokens={END_OF_TEXT: len(table)})
         self.cache: dict[str, list[int]] = {}
         self.adjoining = re.compile(r"\s\s|^\s|\s$")
 
     def encode(self, text: str) -> np.ndarray:
+        ids_of = self.encoding.encode_ordinary
+        if END_OF_TEXT in text:
+            ids_of = partial(self.encoding.encode, allowed_special="all")
         if self.adjoining.search(text):
-            return np.array(self.encoding.encode_ordinary(text), dtype="<u4")
+            return np.array(ids_of(text), dtype="<u4")
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
         first, *rest = text.split(" ")
-        ids, cache = list(self.encoding.encode_ordinary(first)), self.cache
+        ids, cache = list(ids_of(first)), self.cache
         for run in rest:
             known = cache.get(run)
             if known is None:
-                known = cache[run] = self.encoding.encode_ordinary(" " + run)
+                known = cache[run] = ids_of(" " + run)
             ids += known
         return np.array(ids, dtype="<u4")
 

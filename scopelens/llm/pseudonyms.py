@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data, as SQL expressions alone.
 
-Card numbers, phone numbers, social security numbers, IPv4 addresses and dates
-are checked for validity and then permuted by a keyed Feistel network within
+Card and account numbers, phone numbers, social security numbers, IPv4 addresses
+and dates are checked for validity and then permuted by a keyed Feistel network within
 the valid values of their format. Equal values therefore get equal pseudonyms
 in every document, different values different ones, and a card number still
 passes its check. The names in e-mail addresses and the values of credentials
@@ -19,12 +19,18 @@ from pyspark.sql import functions as F
 ROUNDS = 6
 
 ACCESS_KEY = r"\bAKIA[0-9A-Z]{16}\b"
-CREDENTIAL = (r"""(?<=[\s"'=:])(?<=(?i:token|password|passwd|pwd|secret|api[_\-]?key)["']?\s{0,3}[=:]\s{0,3}["']?)"""
-              r"[A-Za-z0-9_\-]{8,}")
-EMAIL = r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+"
-IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
+# After "secret:", "token:" or "key:" in plain prose comes a word; a credential is quoted, assigned or holds a digit.
+CREDENTIAL = (r"""(?<=[\s"'=:])(?:(?<=(?i:token|password|passwd|pwd|secret|api[_\-]?key)["']?\s{0,3}(?:=\s{0,3}["']?|:\s{0,3}["']))"""
+              r"""|(?<=(?i:password|passwd|pwd)\s{0,3}:\s{0,3})"""
+              r"""|(?<=(?i:token|secret|api[_\-]?key)["']?\s{0,3}:\s{0,3})(?=[A-Za-z_\-]*+[0-9]))[A-Za-z0-9_\-]{8,}+""")
+# Runs are bounded and never give back what they took, so texts without spaces take linear time.
+EMAIL = r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]{1,256}+@[A-Za-z0-9\-]{1,63}+(?:\.[A-Za-z0-9\-]{1,63}+){1,126}+"
+IPV4 = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 DATE = (r"(?<![\d.\-/])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d\.[01]\d\.(?:19|20)\d\d"
         r"|(?:[0-3]\d/[01]\d|[01]\d/[0-3]\d)/(?:19|20)\d\d)(?![.\-/]?\d)")
+MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+WRITTEN_DATE = rf"\b(?:[0-3]?\d {MONTH} (?:19|20)\d\d|{MONTH} [0-3]?\d, (?:19|20)\d\d)\b"
+IBAN = r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
 PHONE = (r"(?<![\w+])(?:(?:\+1[ .\-]?)?\(\d{3}\) ?|\+1[ .\-]?\d{3}[ .\-]?|(?:1[ .\-])?[2-9]\d\d[ .\-])"
          r"\d{3}[ .\-]?\d{4}(?!\d)")
 # Country codes other than 1, and 7 to 14 more digits.
@@ -33,7 +39,7 @@ COUNTRY = r"^(7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 SSN = r"(?<![\d\-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d\-])"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3})(?!\d)"
 # The only group tells credentials from values of other kinds that look alike.
-ANY = "|".join((ACCESS_KEY, f"({CREDENTIAL})", EMAIL, IPV4, DATE, PHONE, ABROAD, SSN, CARD))
+ANY = "|".join((ACCESS_KEY, f"({CREDENTIAL})", EMAIL, IPV4, DATE, WRITTEN_DATE, IBAN, PHONE, ABROAD, SSN, CARD))
 
 # Dates are permuted within the years 1900 to 2099, which have 17 * 4297 days.
 FIRST_DAY, SPANS, SPAN_DAYS = "1900-01-01", 17, 4297
@@ -175,7 +181,30 @@ def _date(x: Column, secret: str) -> Column:
             day.isNotNull(), new(day, shape))))
 
     return F.coalesce(read("-", "yyyy-MM-dd"), read(".", "dd.MM.yyyy"), read("/", "dd/MM/yyyy"),
-                      read("/", "MM/dd/yyyy"), x)
+                      read("/", "MM/dd/yyyy"), read(", ", "MMMM d, yyyy"), read(" ", "d MMMM yyyy"), x)
+
+
+def _rest_97(text: Column) -> Column:
+    """The remainder by 97 of digits and letters read as one number, A being 10 and Z 35."""
+    def add(rest: Column, c: Column) -> Column:
+        value = F.ascii(c) - F.when(c < "A", 48).otherwise(55)
+        return (rest * F.when(value > 9, 100).otherwise(10) + value) % 97
+    return F.aggregate(F.split(text, ""), F.lit(0), add)
+
+
+def _iban(x: Column, secret: str) -> Column:
+    """Country and letters stay, the account's digits are permuted and the check digits made anew."""
+    def new(solid: Column) -> Column:
+        country, account = F.substr(solid, F.lit(1), F.lit(2)), F.substr(solid, F.lit(5))
+
+        def write(own: Column) -> Column:
+            check = _pad(98 - _rest_97(F.concat(own, country, F.lit("00"))), 2)
+            return in_layout(x, F.concat(check, _digits(own)))
+
+        moved = let(_digits(account), lambda d: let(_moved(d, "iban", secret), lambda m: in_layout(account, m)))
+        valid = (_rest_97(F.concat(account, F.substr(solid, F.lit(1), F.lit(4)))) == 1) & (F.length(_digits(account)) > 3)
+        return F.when(valid, let(moved, write)).otherwise(x)
+    return let(F.replace(x, F.lit(" "), F.lit("")), new)
 
 
 def _text(x: Column, kind: str, secret: str, upper: bool = False) -> Column:
@@ -193,7 +222,8 @@ def pseudonym(x: Column, secret: str) -> Column:
         F.when(whole(ACCESS_KEY), F.concat(F.lit("AKIA"), _text(F.substring(x, 5, 16), "key", secret, upper=True))),
         F.when(whole(EMAIL), email),
         F.when(whole(IPV4), _ipv4(x, secret)),
-        F.when(whole(DATE), _date(x, secret)),
+        F.when(whole(f"{DATE}|{WRITTEN_DATE}"), _date(x, secret)),
+        F.when(whole(IBAN), _iban(x, secret)),
         F.when(whole(PHONE), _phone(x, secret)),
         F.when(whole(ABROAD), _abroad(x, secret)),
         F.when(whole(SSN), _ssn(x, secret)),

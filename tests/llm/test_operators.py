@@ -5,6 +5,7 @@ import os
 import random
 import re
 import textwrap
+import time
 import uuid
 import zlib
 from collections import Counter
@@ -237,7 +238,8 @@ def test_fullest_equals_trying_all_subsets():
 def test_packed_pieces_hold_all_tokens(spark):
     from tokenizers import Tokenizer
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = ODD + ["Two  spaces, a\n\nbreak and it's 42!", " leading", "trailing ", "one\ntwo three"]
+    texts = ODD + ["Two  spaces, a\n\nbreak and it's 42!", " leading", "trailing ", "one\ntwo three",
+                   "a <|endoftext|> b", "<|endoftext|>x<|endoftext|>  y"]
     rows = packing.packed_documents(documents(spark, texts), new_work_dir(spark, "test")).collect()
     for i, text in enumerate(texts):
         ids = np.array(known.encode(text or "", add_special_tokens=False).ids + [0], dtype="<u4")
@@ -325,6 +327,30 @@ def test_pseudonyms_of_all_spellings(spark):
     assert out[8].startswith("call +44 ") and out[10].startswith("or +353")
 
 
+def test_accounts_and_written_dates(spark):
+    # Made-up texts; the account numbers are customary examples with valid check digits.
+    texts = ["to DE89 3704 0044 0532 0130 00.", "GB82WEST12345698765432", "DE88370400440532013000", "on 12 March 1985", "on March 2, 1985",
+             "the secret: happiness", "release v1.2.3.4", "the token: generosity", "Maybe 31 February 2020"]
+    out = [r["text"] for r in sorted(pseudonyms.pseudonymise(documents(spark, texts), "key").collect())]
+    for old, new in zip(texts[:2], out):
+        assert new != old and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", old)
+        solid = re.search("[A-Z]{2}[0-9][A-Z0-9 ]+", new)[0].replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in solid[4:] + solid[:4])) % 97 == 1
+    assert re.fullmatch(r"on \d\d? [A-Z][a-z]+ (19|20)\d\d", out[3]) and out[3] != texts[3]
+    assert re.fullmatch(r"on [A-Z][a-z]+ \d\d?, (19|20)\d\d", out[4]) and out[4] != texts[4]
+    assert out[2] == texts[2] and out[5:] == texts[5:]
+
+
+def test_texts_without_spaces_take_linear_time(spark):
+    texts = ["a" * 1_000_000, "x@" + "a." * 20_000 + "a", "1" * 300_000, "a.b-" * 200_000, "é1" * 100_000 + "@", "password=" + "z" * 500_000]
+    start = time.time()
+    out = [r["text"] for r in sorted(pseudonyms.pseudonymise(documents(spark, texts), "key").collect())]
+    assert time.time() - start < 60
+    assert out[0] == texts[0] and out[1] != texts[1] and out[2:5] == texts[2:5]
+    assert len(out[5]) == len(texts[5]) and "zzzz" not in out[5]
+    assert pseudonyms.pseudonymise(documents(spark, []), "key").collect() == []
+
+
 def test_month_first_dates_stay_apart(spark):
     days = [f"{m:02}/{d}/{y}" for m in range(1, 13) for d in range(13, 29) for y in (1900, 1985, 2099)]
     made = [r["text"] for r in pseudonyms.pseudonymise(documents(spark, days), "key").collect()]
