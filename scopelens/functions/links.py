@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from scopelens import config
 
-# One <a ...> start tag; quoted attribute values may contain '>'. The runs
-# never give back what they took, so long malformed tags need no deep stack.
-A_TAG = r"""(?is)<a(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
-# Comments and scripts, whose text holds no elements.
-NO_ELEMENTS = r"(?is)<!--.*?-->|<script\b.*?</script\s*>"
-# The href attribute inside a tag: double-quoted, single-quoted or bare.
-HREF_ATTR = r"""(?is)[\s"'/]href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+# One <a ...> start tag. Quotes delimit a value, which may hold '>', only after
+# an equals sign. The runs never give back what they took, so long malformed tags
+# need no deep stack.
+A_TAG = r"""(?is)<a(?=[\s/>])(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])))*+>"""
+# Comments, and elements whose content is text.
+NO_ELEMENTS = r"(?is)<!--.*?(?:-->|\z)|<(script|style|textarea|title)(?=[\s/>]).*?(?:</\1(?=[\s/>])|\z)"
+# One attribute with its value: double-quoted, single-quoted, bare or none.
+ATTRIBUTE = r"""(?is)[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)?+"""
+HREF = r"(?is)^href(?:\s*=\s*(.*))?$"
 # A character reference as HTML decodes it in attribute values.
 ENTITY = r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[^\t\n\f <&#;]{1,32};?)"
 
@@ -99,17 +101,11 @@ def decode_entities(value: Column) -> Column:
 
 def extract_hrefs(page_html: Column) -> Column:
     """Array of the raw href values of every <a> element that has one, in
-    document order; repeated anchors repeat."""
+    document order; repeated anchors repeat. A href without a value is empty."""
     tags = F.regexp_extract_all(F.regexp_replace(page_html, NO_ELEMENTS, " "), F.lit(A_TAG), 0)
-    with_href = F.filter(tags, lambda t: t.rlike(HREF_ATTR))
-    return F.transform(
-        with_href,
-        lambda t: F.concat(
-            F.regexp_extract(t, HREF_ATTR, 1),
-            F.regexp_extract(t, HREF_ATTR, 2),
-            F.regexp_extract(t, HREF_ATTR, 3),
-        ),
-    )
+    own = lambda tag: F.filter(F.regexp_extract_all(F.substr(tag, F.lit(3)), F.lit(ATTRIBUTE), 0), lambda a: a.rlike(HREF))
+    first = F.filter(F.transform(tags, lambda tag: F.try_element_at(own(tag), F.lit(1))), lambda a: a.isNotNull())
+    return F.transform(first, lambda a: F.regexp_replace(F.regexp_extract(a, HREF, 1), r"""(?s)^(["'])(.*)\1$""", "$2"))
 
 
 def resolve_link(href: Column, base: str = config.SITE_BASE) -> Column:

@@ -26,12 +26,12 @@ def text_file_name(source: F.Column) -> F.Column:
 def kept_pages(pages: DataFrame) -> DataFrame:
     """One row per (file_name, page_no): the latest extracted_at, then the
     greatest text with null lowest. Also counts the input rows of the key."""
-    order = F.struct("extracted_at", F.col("text").isNotNull(), F.coalesce("text", F.lit("")))
+    # Nulls are the lowest values, so the struct carries the text once, as value and as key.
     return pages.groupBy("file_name", "page_no").agg(
-        F.max_by(F.col("text"), order).alias("text"),
+        F.max(F.struct("extracted_at", "text")).alias("last"),
         F.count(F.lit(1)).alias("rows"),
-        F.min("extracted_at").alias("first_extracted_at"),
-        F.max("extracted_at").alias("last_extracted_at"))
+        F.min("extracted_at").alias("first_extracted_at")).select(
+        "file_name", "page_no", "last.text", "rows", "first_extracted_at", F.col("last.extracted_at").alias("last_extracted_at"))
 
 
 def assemble_texts(pages: DataFrame, chunk: int = PAGE_CHUNK) -> DataFrame:
@@ -82,3 +82,13 @@ def disclosure_counts(labelled: DataFrame) -> DataFrame:
     """Reports per (listing_exchange, year, label, reason)."""
     return (labelled.groupBy("listing_exchange", "year", "label", "reason")
             .agg(F.count(F.lit(1)).alias("reports")))
+
+
+def disclosure_rates(sector_files: DataFrame, labelled: DataFrame) -> DataFrame:
+    """(slug, year, reports, disclosing, share) of the labelled reports that each sector leads to.
+
+    ``sector_files`` has (slug, source_file), ``labelled`` one row per source_file.
+    """
+    found = sector_files.distinct().join(labelled.select("source_file", "year", "label"), "source_file")
+    counts = found.groupBy("slug", "year").agg(F.count(F.lit(1)).alias("reports"), F.count_if(F.col("label") == 1).alias("disclosing"))
+    return counts.withColumn("share", F.col("disclosing") / F.col("reports"))

@@ -78,10 +78,27 @@ def fetch_outcomes_by_status(fetches: DataFrame) -> DataFrame:
 
 def undownloaded_links(links: DataFrame, fetches: DataFrame) -> DataFrame:
     """Discovered links with no attempt at all."""
-    return links.select("url").join(fetches.select("url"), "url", "left_anti")
+    return links.select("url").join(fetches.select("url").distinct(), "url", "left_anti")
 
 
 def unextracted_documents(fetches: DataFrame, pages: DataFrame) -> DataFrame:
     """Stored documents whose file name has no extracted page row."""
     docs = stored_documents(fetches, with_content=False)
-    return docs.join(pages.select("file_name"), "file_name", "left_anti").select("file_name", "url", "size")
+    return docs.join(pages.select("file_name").distinct(), "file_name", "left_anti").select("file_name", "url", "size")
+
+
+def handover(links: DataFrame, fetches: DataFrame, pages: DataFrame) -> DataFrame:
+    """(url, file_name, state, attempts) of every discovered link: how far earlier runs got with it.
+
+    The state is the first that holds: ``extracted`` if there are pages under the
+    file name, ``downloaded`` if an attempt brought content, ``failed`` if there
+    are attempts, else ``pending``.
+    """
+    got = (F.col("status") == 200) & F.col("content").isNotNull()
+    tried = fetches.groupBy("url").agg(F.count(F.lit(1)).alias("tries"), F.count_if(got).alias("good"))
+    extracted = pages.select("file_name", F.lit(True).alias("extracted")).distinct()
+    state = (F.when(F.col("extracted"), "extracted").when(F.col("good") > 0, "downloaded")
+             .when(F.col("tries") > 0, "failed").otherwise("pending"))
+    return (links.select("url", L.report_file_name(F.col("url")).alias("file_name"))
+            .join(tried, "url", "left").join(extracted, "file_name", "left")
+            .select("url", "file_name", state.alias("state"), F.coalesce("tries", F.lit(0)).alias("attempts")))

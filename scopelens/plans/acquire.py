@@ -5,9 +5,10 @@ and ``report_pages`` tables."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scopelens.functions import links
 from scopelens.operators import crawl, downloads
-from scopelens.operators.extraction import extract_pages, optional_pdf_extractor
 from scopelens.sources.tables import read_table
 
 CRAWL_COLUMNS = ("page_id", "url", "fetched_at", "status", "html")
@@ -83,8 +84,7 @@ def fetch_outcomes_by_status(spark: SparkSession, tables: str) -> DataFrame:
 
 def undownloaded_report_links(spark: SparkSession, tables: str) -> DataFrame:
     """Discovered report links that have no download attempt yet."""
-    links = discover_report_links(spark, tables)
-    return downloads.undownloaded_links(links, _fetches(spark, tables, ("url",)))
+    return downloads.undownloaded_links(discover_report_links(spark, tables), _fetches(spark, tables, ("url",)))
 
 
 def unextracted_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -102,12 +102,16 @@ def incremental_download_merge(spark: SparkSession, tables: str, batches: int =
     return merge_in_batches(spark, _fetches(spark, tables), batches)
 
 
-def extract_pdf_pages(spark: SparkSession, tables: str) -> DataFrame:
-    """Page texts of the stored PDFs, one failure row per document that does
-    not parse. Uses an installed PDF library when there is one; without one
-    every document is reported as failed."""
-    docs = downloads.stored_documents(_fetches(spark, tables))
-    return extract_pages(docs.select("file_name", "content"), optional_pdf_extractor)
+def acquisition_run_handover(spark: SparkSession, tables: str) -> DataFrame:
+    """State of every discovered report link after the runs so far."""
+    return downloads.handover(discover_report_links(spark, tables), _fetches(spark, tables, ("url", "status", "content")),
+                              read_table(spark, tables, "report_pages", ("file_name",)))
+
+
+def sector_report_files(spark: SparkSession, tables: str) -> DataFrame:
+    """(slug, source_file): the stored files that the report links of each sector name."""
+    routes = crawl.discover_with_sources(_sectors(spark, tables), _crawl(spark, tables, ("url", "status", "html")))
+    return routes.select("slug", links.report_file_name(F.col("url")).alias("source_file")).distinct()
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) ---
@@ -227,3 +231,17 @@ SELECT DISTINCT report_url AS url FROM reports WHERE report_url NOT IN (SELECT u
 UNEXTRACTED_DOCUMENTS_SQL = f"""WITH {_DOCUMENTS_CTE}
 SELECT file_name, url, size FROM documents
 WHERE file_name NOT IN (SELECT file_name FROM report_pages)"""
+
+ACQUISITION_RUN_HANDOVER_SQL = f"""WITH {_DISCOVER_CTE},
+tried AS (SELECT url, count(*) AS tries, count(*) FILTER (status = 200 AND content IS NOT NULL) AS good
+          FROM pdf_fetches GROUP BY url),
+found AS (SELECT url, {_FILE_NAME_EXPR} AS file_name FROM (SELECT DISTINCT report_url AS url FROM reports))
+SELECT url, file_name,
+       CASE WHEN file_name IN (SELECT file_name FROM report_pages) THEN 'extracted' WHEN good > 0 THEN 'downloaded'
+            WHEN tries > 0 THEN 'failed' ELSE 'pending' END AS state, CAST(coalesce(tries, 0) AS BIGINT) AS attempts
+FROM found LEFT JOIN tried USING (url)"""
+
+SECTOR_FILES_CTE = f"""{_DISCOVER_CTE},
+sector_files AS (
+  SELECT DISTINCT slug, {_FILE_NAME_EXPR} AS source_file
+  FROM (SELECT slug, report_url AS url FROM hop1 JOIN reports USING (company_url)))"""

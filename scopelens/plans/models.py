@@ -26,6 +26,7 @@ from scopelens.sources.tables import new_work_dir, read_table
 
 C_GRID = (0.1, 0.5, 1.0)
 FAMILIES = ("logistic", "svm")
+TEXT_MODEL = "best_text_model"
 FAMILY_ORDER = {"logistic": 0, "svm": 1, "network": 2}
 
 
@@ -235,7 +236,8 @@ def train_and_select_frames(spark: SparkSession, train: DataFrame, val: DataFram
                             model_dir: str | None = None, families=("logistic", "svm", "network")):
     """Fit every family, score the validation set, pick the winner by macro-F1
     (ties in family order) and save it under ``model_dir``: a text winner as
-    its whole feature-and-model pipeline, the network with its PCA.
+    its whole feature-and-model pipeline, the network with its PCA. The best
+    text model is saved as ``best_text_model`` too, for rows without vectors.
 
     ``train`` has (row_id, text_excerpt, label, exchange), ``val`` has
     (row_id, text_excerpt, label), ``vectors`` has (row_id, split,
@@ -259,9 +261,11 @@ def train_and_select_frames(spark: SparkSession, train: DataFrame, val: DataFram
         models["network"] = NN.with_components(pca, net)
         results["network"] = _network_predictions(net, va_c)
     scores = {f: _macro_row(p) for f, p in results.items()}
-    best = sorted(scores, key=lambda f: (-scores[f]["f1"], FAMILY_ORDER[f]))[0]
-    path = os.path.join(model_dir, "best_model")
+    ranking = sorted(scores, key=lambda f: (-scores[f]["f1"], FAMILY_ORDER[f]))
+    best, path = ranking[0], os.path.join(model_dir, "best_model")
     models[best].write().overwrite().save(path)
+    for family in [f for f in ranking if f in FAMILIES][:1]:
+        models[family].write().overwrite().save(os.path.join(model_dir, TEXT_MODEL))
     metrics = spark.createDataFrame(
         [(f, float(s["accuracy"]), float(s["precision"]), float(s["recall"]), float(s["f1"])) for f, s in scores.items()],
         "model string, accuracy double, precision double, recall double, f1 double")
@@ -279,10 +283,12 @@ def train_disclosure_classifier(spark: SparkSession, tables: str) -> DataFrame:
 
 def score_reports_with_saved_model(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
     """Prediction and probability of label 1 for every readable report text,
-    from a saved text model. Without a path, the text families are trained
-    and the winner saved first; the scores always come from the loaded copy."""
+    from a saved text model. Without a path, a training run comes first, and its
+    best text model is loaded from where the run saved it."""
     if model_path is None:
-        model_path = train_and_select(spark, tables, families=FAMILIES)[2]
+        folder = new_work_dir(spark, "training")
+        train_and_select(spark, tables, folder)
+        model_path = os.path.join(folder, TEXT_MODEL)
     try:
         model = PipelineModel.load(model_path)
     except Exception as exc:

@@ -11,8 +11,9 @@ from scopelens import config
 from scopelens.functions import labeling as LB
 from scopelens.operators import documents, sampling
 from scopelens.operators.excerpts import first_disclosure_year_by_company as first_year
+from scopelens.plans import acquire
 from scopelens.sources import text_files as TF
-from scopelens.sources.tables import read_table
+from scopelens.sources.tables import new_work_dir, read_table
 
 
 def _listing(spark: SparkSession, tables: str) -> DataFrame:
@@ -86,10 +87,20 @@ def page_extraction_quality(spark: SparkSession, tables: str) -> DataFrame:
     return documents.page_extraction_quality(_pages(spark, tables))
 
 
+def _labelled_page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    texts = documents.assemble_texts(_pages(spark, tables)).select("source_file", "file_name", "text")
+    return documents.label_texts(texts, key="source_file")
+
+
 def disclosure_counts_from_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Disclosure counts by exchange and year over texts assembled from pages."""
-    texts = documents.assemble_texts(_pages(spark, tables)).select("source_file", "file_name", "text")
-    return documents.disclosure_counts(documents.label_texts(texts, key="source_file"))
+    return documents.disclosure_counts(_labelled_page_texts(spark, tables))
+
+
+def disclosure_rate_by_sector(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of disclosing reports per directory sector and report year. A company
+    listed under two sectors counts in both."""
+    return documents.disclosure_rates(acquire.sector_report_files(spark, tables), _labelled_page_texts(spark, tables))
 
 
 def build_balanced_dataset(spark: SparkSession, tables: str, seed: int = 42,
@@ -100,10 +111,14 @@ def build_balanced_dataset(spark: SparkSession, tables: str, seed: int = 42,
     readable, the result is empty and nothing should be written. Draws are a
     seeded hash of the path, so they do not depend on partitioning.
     """
-    gate = check_minimum_files(spark, tables, minimum).first()
-    rows = label_report_files(spark, tables)
-    if not gate.passed or rows.isEmpty():
-        return rows.select(*BALANCED_COLUMNS).where(F.lit(False))
+    if not check_minimum_files(spark, tables, minimum).first().passed:
+        return label_report_files(spark, tables).select(*BALANCED_COLUMNS).where(F.lit(False))
+    # The draws read the rows several times; stored, the texts are labelled once.
+    folder = new_work_dir(spark, "labelled")
+    label_report_files(spark, tables).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    if rows.isEmpty():
+        return rows.select(*BALANCED_COLUMNS)
     return sampling.balanced_dataset(rows, key="path", seed=seed, cap=cap, columns=BALANCED_COLUMNS)
 
 
@@ -258,3 +273,12 @@ excerpted AS (SELECT path, file_name, {excerpt_sql()} AS text_excerpt FROM posit
 SELECT {LISTING_EXCHANGE_SQL} AS listing_exchange, {_meta_sql(3, 3)} AS year, {_LABEL} AS label,
        {_REASON} AS reason, CAST(count(*) AS BIGINT) AS reports
 FROM excerpted GROUP BY ALL"""
+
+DISCLOSURE_RATE_BY_SECTOR_SQL = f"""WITH {acquire.SECTOR_FILES_CTE}, {_ASSEMBLED_CTE},
+lowered AS (SELECT source_file AS path, file_name, text, {lower_sql('text')} AS low FROM assembled),
+anchored AS (SELECT *, {_ANCHOR_SQL} AS anchor FROM lowered),
+positioned AS (SELECT *, CAST(instr(low, anchor) - 1 AS BIGINT) AS p FROM anchored),
+excerpted AS (SELECT path, file_name, {excerpt_sql()} AS text_excerpt FROM positioned),
+labelled AS (SELECT path AS source_file, {_meta_sql(3, 3)} AS year, {_LABEL} AS label FROM excerpted)
+SELECT slug, year, count(*) AS reports, CAST(sum(label) AS BIGINT) AS disclosing, sum(label) / count(*) AS share
+FROM sector_files JOIN labelled USING (source_file) GROUP BY ALL"""

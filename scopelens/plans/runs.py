@@ -7,6 +7,8 @@ jobs of its stage and writes the results under ``out_dir``:
   holds fewer than the expected minimum of links.
 * ``run_downloads`` - the documents table keyed by file name, and the
   retry list of URLs never downloaded successfully.
+* ``run_handover`` - how far each report link got, with the next run's
+  download and extraction lists.
 * ``run_assembly`` - one text per report from extracted pages.
 * ``run_labelling`` - the gated, balanced training dataset as CSV, with
   undecodable files written to a quarantine table.
@@ -47,10 +49,20 @@ def run_downloads(spark: SparkSession, tables: str, out_dir: str) -> dict:
     sinks.write_keyed_table(docs, os.path.join(out_dir, "documents"))
     retry = acquire.failed_download_retry_list(spark, tables)
     sinks.write_keyed_table(retry, os.path.join(out_dir, "retry_list"))
-    failed = spark.read.parquet(os.path.join(out_dir, "retry_list"))
-    for row in failed.select("url", "last_status", "last_error").limit(20).collect():
-        log.warning("download failed: %s (%s %s)", row.url, row.last_status, row.last_error)
-    return {"documents": spark.read.parquet(os.path.join(out_dir, "documents")).count(), "failed": failed.count()}
+    failed = spark.read.parquet(os.path.join(out_dir, "retry_list")).count()
+    if failed:
+        log.warning("%d downloads failed; see %s", failed, os.path.join(out_dir, "retry_list"))
+    return {"documents": spark.read.parquet(os.path.join(out_dir, "documents")).count(), "failed": failed}
+
+
+def run_handover(spark: SparkSession, tables: str, out_dir: str) -> dict:
+    """Writes what the next run has to download and to extract; returns the links per state."""
+    path = os.path.join(out_dir, "handover")
+    sinks.write_keyed_table(acquire.acquisition_run_handover(spark, tables), path)
+    links = spark.read.parquet(path)
+    sinks.write_links(links.where(F.col("state").isin("pending", "failed")).select("url"), os.path.join(out_dir, "next_downloads"))
+    sinks.write_keyed_table(links.where("state = 'downloaded'").select("file_name", "url"), os.path.join(out_dir, "next_extractions"))
+    return {r.state: r["count"] for r in links.groupBy("state").count().collect()}
 
 
 def run_assembly(spark: SparkSession, tables: str, out_dir: str) -> int:
@@ -79,9 +91,11 @@ def run_labelling(spark: SparkSession, tables: str, out_dir: str, seed: int = 42
     return sinks.read_labelled_csv(spark, path).count()
 
 
-def _with_row_ids(df: DataFrame) -> DataFrame:
+def _with_row_ids(df: DataFrame, needed: bool) -> DataFrame:
     if "row_id" in df.columns:
         return df.withColumn("row_id", F.col("row_id").cast("long"))
+    if needed:
+        raise ValueError("vectors belong to rows by row_id, which the labelled rows lack")
     return df.withColumn("row_id", F.monotonically_increasing_id())
 
 
@@ -89,11 +103,14 @@ def run_training(spark: SparkSession, train_csv: str, validation_csv: str, out_d
                  vectors: Optional[DataFrame] = None) -> DataFrame:
     """Trains from labelled CSVs (validated for label and text_excerpt);
     ``vectors`` (row_id, split, embedding) adds the network family."""
-    train = _with_row_ids(sinks.read_labelled_csv(spark, train_csv))
-    val = _with_row_ids(sinks.read_labelled_csv(spark, validation_csv))
+    train = _with_row_ids(sinks.read_labelled_csv(spark, train_csv), vectors is not None)
+    val = _with_row_ids(sinks.read_labelled_csv(spark, validation_csv), vectors is not None)
     lab = F.expr("try_cast(label as int)")
-    train = train.withColumn("label", lab).where(F.col("label").isin(0, 1)).persist()
-    val = val.withColumn("label", lab).where(F.col("label").isin(0, 1)).persist()
+    valid = F.coalesce(lab.isin(0, 1), F.lit(False))
+    for name, rows in (("train", train), ("validation", val)):
+        sinks.write_keyed_table(rows.where(~valid), os.path.join(out_dir, "quarantine", name))
+    train = train.where(valid).withColumn("label", lab).persist()
+    val = val.where(valid).withColumn("label", lab).persist()
     families = ("logistic", "svm", "network") if vectors is not None else models.FAMILIES
     summary, metrics, path, best, predictions = models.train_and_select_frames(
         spark, train, val, vectors, os.path.join(out_dir, "models"), families)

@@ -31,7 +31,7 @@ def candidate_files(listing: DataFrame, suffix: str = ".txt") -> DataFrame:
     """
     cands = listing.where(file_name(F.col("path")).endswith(suffix))
     latest = (cands.groupBy("path")
-              .agg(F.max_by(F.struct("modified_at", "content"), F.struct("modified_at", "content")).alias("r")))
+              .agg(F.max(F.struct("modified_at", "content")).alias("r")))
     return latest.select("path", file_name(F.col("path")).alias("file_name"),
                          F.col("r.modified_at").alias("modified_at"), F.col("r.content").alias("content"))
 

@@ -2,6 +2,8 @@
 statement of the same rule on values built here."""
 
 import html
+import random
+from html.parser import HTMLParser
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,3 +97,36 @@ def test_text_file_name(spark, source, name):
 @pytest.mark.parametrize("value", ["&xx;", "&ab", "&q", "&#99999999999;", "&#x0000041;", "&notin;x", "&ampx"])
 def test_entity_edge_cases_match_python(spark, value):
     assert _one(spark, L.decode_entities, value) == html.unescape(value)
+
+
+def test_hrefs_equal_those_of_an_html_parser(spark):
+    class Reader(HTMLParser):
+        def handle_starttag(self, tag, attrs):
+            if tag == "a" and "href" in dict(attrs):
+                found.append(dict(attrs)["href"] or "")
+
+    rng, pages, expected = random.Random(7), [], []
+    values = ['"/a?x=1"', "'/b > c'", "/d/e", '"see href=/x"', '"it\'s"', '""', "'say \"href\"'", "x=y"]
+    for _ in range(300):
+        parts = []
+        for _ in range(rng.randint(1, 4)):
+            names = rng.sample(["href", "HREF", "title", "data-href", "class", "hrefs", "id"], rng.randint(0, 4))
+            names = [n for i, n in enumerate(names) if n.lower() not in [m.lower() for m in names[:i]]]
+            attributes = [n + rng.choice(["", "=", " = ", "= "]) for n in names]
+            attributes = [a + rng.choice(values) if "=" in a else a for a in attributes]
+            tag = " ".join([rng.choice(["<a", "<A", "<abbr", "<a\n"]), *attributes]) + rng.choice([">", " >", " />"])
+            parts.append(tag + rng.choice(["text", "<b>", "1 < 2 ", "</a>"]))
+        inert = rng.choice(["<!-- {} -->", "<script>{}</script>", "<style>{}</style >", "{}"])
+        pages.append("".join(parts[:-1]) + inert.format(parts[-1]) + '<a href="/last">')
+        found = []
+        Reader(convert_charrefs=True).feed(pages[-1])
+        expected.append(found)
+    rows = spark.createDataFrame(list(enumerate(pages)), "id int, html string")
+    got = dict(rows.select("id", F.transform(L.extract_hrefs(F.col("html")), L.decode_entities)).collect())
+    for i, page in enumerate(pages):
+        assert got[i] == expected[i], page
+
+
+def test_links_without_a_value_and_inside_text(spark):
+    assert _one(spark, L.extract_hrefs, '<a href>x</a><textarea><a href="/no"></textarea><title><a href=/no></title>'
+                                        '<a title="see href=/x" href="/y"><!-- <a href=/no>') == ["", "/y"]

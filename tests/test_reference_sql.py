@@ -23,6 +23,8 @@ CASES = {
     "fetch_outcomes_by_status": (acquire.fetch_outcomes_by_status, acquire.FETCH_OUTCOMES_BY_STATUS_SQL),
     "undownloaded_report_links": (acquire.undownloaded_report_links, acquire.UNDOWNLOADED_REPORT_LINKS_SQL),
     "unextracted_documents": (acquire.unextracted_documents, acquire.UNEXTRACTED_DOCUMENTS_SQL),
+    "acquisition_run_handover": (acquire.acquisition_run_handover, acquire.ACQUISITION_RUN_HANDOVER_SQL),
+    "disclosure_rate_by_sector": (reports.disclosure_rate_by_sector, reports.DISCLOSURE_RATE_BY_SECTOR_SQL),
     "read_text_files": (reports.read_text_files, reports.READ_TEXT_FILES_SQL),
     "check_minimum_files": (reports.check_minimum_files, reports.CHECK_MINIMUM_FILES_SQL),
     "parse_report_metadata": (reports.parse_report_metadata, reports.PARSE_REPORT_METADATA_SQL),
