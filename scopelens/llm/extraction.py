@@ -17,7 +17,7 @@ from scopelens.llm.arrow import map_rows
 from scopelens.llm.html_blocks import Block, leaf_blocks
 from scopelens.llm.page_samples import labelled_page
 
-TRAINING_PAGES = 500
+TRAINING_PAGES = 1200
 
 
 def block_features(block: Block) -> list[str]:

@@ -29,11 +29,13 @@ class Block(NamedTuple):
 
 def leaf_blocks(page: str | None) -> list[Block]:
     """Blocks with text in page order. ``within`` names the tags around a block
-    and the words of their class, id and role.
+    and the words of their class, id and role. Those of elements that hold half of
+    the page's text or more are marked as wide, for they say less about a block.
 
     Unclosed and stray tags are forgiven; null and empty pages have no blocks.
     """
-    page, blocks, open_tags = page or "", [], []
+    page, found, open_tags = page or "", [], []
+    sizes: list[int] = []
     parts, links, linked, at = [], 0, 0, 0
 
     def add(text: str) -> None:
@@ -47,8 +49,9 @@ def leaf_blocks(page: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            within = tuple(dict.fromkeys(name for _, names in open_tags for name in names))
-            blocks.append(Block(text, within, min(1.0, linked / len(text))))
+            found.append((text, [element for _, *element in open_tags], min(1.0, linked / len(text))))
+            for _, number, _ in open_tags:
+                sizes[number] += len(text)
         parts.clear()
         linked = 0
 
@@ -67,7 +70,7 @@ def leaf_blocks(page: str | None) -> list[Block]:
         cut()
         links = 0
         if token["end"]:
-            if any(name == tag for name, _ in open_tags):
+            if any(name == tag for name, *_ in open_tags):
                 while open_tags.pop()[0] != tag:
                     pass
         elif tag not in VOID:
@@ -75,7 +78,11 @@ def leaf_blocks(page: str | None) -> list[Block]:
                 open_tags.pop()
             words = [w for m in NAMES.finditer(token["attributes"])
                      for w in re.findall(r"[a-z]+", (m[1] or m[2] or m[3] or "").lower())]
-            open_tags.append((tag, (f"<{tag}>", *words)))
+            open_tags.append((tag, len(sizes), (f"<{tag}>", *words)))
+            sizes.append(0)
     add(page[at:])
     cut()
-    return blocks
+    half = sum(len(text) for text, *_ in found) / 2
+    return [Block(text, tuple(dict.fromkeys(f"wide {name}" if sizes[number] >= half else name
+                                            for number, names in around for name in names)), share)
+            for text, around, share in found]

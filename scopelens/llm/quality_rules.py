@@ -60,9 +60,14 @@ def base_failed(stats: TextStats) -> bool:
     return stats.n_words < MIN_WORDS or 100 * stats.n_repeat_words > MAX_REPEATED_PERCENT * stats.n_words
 
 
-def _weighted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def counted_ngrams(text: str | None) -> np.ndarray:
+    """The distinct buckets of a text's n-grams, then how often each occurs."""
+    return np.concatenate(np.unique(hashed_ngrams(text), return_counts=True))
+
+
+def _weighted(counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct buckets and their damped counts, scaled to length one."""
-    buckets, counts = np.unique(grams, return_counts=True)
+    buckets, counts = np.split(counted, 2)
     values = np.log1p(counts)
     return buckets, values / max(np.sqrt((values ** 2).sum()), 1e-12)
 
@@ -73,7 +78,7 @@ class QualityModel(NamedTuple):
     shift: float
 
     def probability(self, text: str | None) -> float:
-        buckets, values = _weighted(hashed_ngrams(text))
+        buckets, values = _weighted(counted_ngrams(text))
         return float(sigmoid(self.slope * dot(self.weights[buckets], values) + self.shift))
 
 
@@ -96,7 +101,7 @@ def fit_logistic(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
 def fit_quality_model(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
     """Train on two thirds of at most ``rows`` labelled documents and calibrate on
     the rest. Without labelled rows every text gets probability one half."""
-    grams, y = labelled_sample(documents, labels, "quality", hashed_ngrams, rows)
+    grams, y = labelled_sample(documents, labels, "quality", counted_ngrams, rows)
     if not len(y):
         return QualityModel(np.zeros(1 << HASH_BITS, dtype=np.float32), 0.0, 0.0)
     features, held = [_weighted(g) for g in grams], folds(len(y)) == 0
@@ -109,7 +114,8 @@ def apply_quality_rules(documents: DataFrame, labels: DataFrame, threshold: floa
     """Statistics, probability and verdict for every document.
 
     Texts under 20 words, or with over 30 percent of their words in repeated
-    windows, fail; the others are kept from probability ``threshold`` on.
+    windows, fail; the others are kept from probability ``threshold`` on. Null and
+    empty texts have no words and fail. Repeated rows are judged each.
     """
     model = documents.sparkSession.sparkContext.broadcast(tuple(fit_quality_model(documents, labels)))
 

@@ -10,6 +10,7 @@ enough of the item.
 from __future__ import annotations
 
 import heapq
+from itertools import pairwise
 from typing import Iterator
 
 import numpy as np
@@ -17,34 +18,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scopelens.llm.arrow import keep_rows, map_rows
-from scopelens.llm.tokens import windows, word_hashes
+from scopelens.llm.tokens import mix, powers_to, windows, word_hashes
 
 MIN_TILE = 4
 MIN_COVERAGE = 0.6
 BLOCK_BYTES = 16 << 20
+#: Places where two texts agree that are held at once, about.
+MOST_HITS = 1 << 20
 
 FOUND = "doc_id long, item_id long, item_words long, covered_words long, tiles long, coverage double"
 
 
-def _common_runs(a: np.ndarray, b: np.ndarray, free_a: np.ndarray, free_b: np.ndarray, n: int) -> list:
-    """(-length, start in a, start in b) of the maximal free common runs of at least ``n`` words."""
+def rolling_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """A hash of every run of ``n`` words, each from the one before by prefix sums."""
+    power, inverse = powers_to(len(words))
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(words * power[:-1], dtype=np.uint64)])
+    return mix((sums[n:] - sums[:-n]) * inverse[:len(words) - n + 1])
+
+
+def _common_runs(a: np.ndarray, b: np.ndarray, free_a: np.ndarray, free_b: np.ndarray, n: int,
+                 most_hits: int = MOST_HITS) -> list:
+    """(-length, start in a, start in b) of the maximal free common runs of at least ``n`` words.
+
+    Repeated words hit at many places, so hits are made in portions and joined to runs right away.
+    """
     if min(len(a), len(b)) < n:
         return []
-    whole = lambda free: np.flatnonzero(np.convolve(free, np.ones(n, dtype=np.int64), "valid") == n)
+
+    def whole(free):
+        sums = np.concatenate([[0], np.cumsum(free)])
+        return np.flatnonzero(sums[n:] - sums[:-n] == n)
+
     at_a, at_b = whole(free_a), whole(free_b)
-    ha, hb = windows(a, n)[at_a], windows(b, n)[at_b]
+    ha, hb = rolling_hashes(a, n)[at_a], rolling_hashes(b, n)[at_b]
     order = np.argsort(hb, kind="stable")
     hb, at_b = hb[order], at_b[order]
-    first, end = np.searchsorted(hb, ha, "left"), np.searchsorted(hb, ha, "right")
-    hits = end - first
-    i = np.repeat(at_a, hits)
-    j = at_b[np.arange(len(i)) - np.repeat(np.cumsum(hits) - hits, hits) + np.repeat(first, hits)]
-    # Hits that follow each other on one diagonal belong to one run.
+    first = np.searchsorted(hb, ha, "left")
+    hits = np.searchsorted(hb, ha, "right") - first
+    hit = hits > 0
+    at_a, first, hits = at_a[hit], first[hit], hits[hit]
+    runs = [np.zeros((3, 0), dtype=np.int64)]
+    portions = np.cumsum(hits) // most_hits
+    for start, end in pairwise([*np.flatnonzero(np.diff(portions, prepend=-1)), len(hits)]):
+        count = hits[start:end]
+        i = np.repeat(at_a[start:end], count)
+        j = at_b[np.arange(len(i)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first[start:end], count)]
+        runs.append(_joined(i, j, np.ones(len(i), dtype=np.int64)))
+    i, j, size = _joined(*np.concatenate(runs, axis=1))
+    return list(zip((1 - n - size).tolist(), i.tolist(), j.tolist()))
+
+
+def _joined(i: np.ndarray, j: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Runs of hits (start in a, start in b, hits), those that follow each other on one diagonal put together."""
     order = np.lexsort((i, i - j))
-    i, j = i[order], j[order]
-    starts = np.flatnonzero(np.append(True, (np.diff(i - j) != 0) | (np.diff(i) != 1))) if len(i) else np.zeros(0, int)
-    lengths = np.diff(np.append(starts, len(i))) + n - 1
-    return [(-int(k), int(x), int(y)) for k, x, y in zip(lengths, i[starts], j[starts])]
+    i, j, size = i[order], j[order], size[order]
+    if not len(i):
+        return np.zeros((3, 0), dtype=np.int64)
+    starts = np.flatnonzero(np.append(True, (np.diff(i - j) != 0) | (np.diff(i) != size[:-1])))
+    return np.stack([i[starts], j[starts], np.add.reduceat(size, starts)])
 
 
 def tile(a: np.ndarray, b: np.ndarray, least: int = MIN_TILE) -> list[tuple[int, int, int]]:

@@ -6,6 +6,7 @@ import random
 import re
 import textwrap
 import time
+import tracemalloc
 import uuid
 import zlib
 from collections import Counter
@@ -140,6 +141,20 @@ def test_extraction_of_odd_pages(spark):
     assert found == {0: "", 1: "", 2: "", 3: "One & two\n\nThree.", 4: "Whole text."}
 
 
+def test_extraction_from_ordinary_layouts(spark):
+    text = [f"Sentence number {i} of this article tells a little more about the story." for i in range(5)]
+    article = "<h1>The title</h1>" + "".join(f"<p>{t}</p>" for t in text)
+    top, bottom = '<nav><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></nav>', "<footer><p>© Example</p></footer>"
+    layouts = ['<body class="comments-open">{}<article>{}</article>{}</body>', '<body>{}<div class="with-header"><article>{}</article></div>{}',
+               '{}<div class="prose">{}</div>{}', '{}<section class="markdown">{}</section>{}', "<table><tr><td>{}<td>{}</table>{}",
+               '<div id="sidebar-layout">{}<main>{}<footer><p>Posted by Ann</p></footer></main>{}</div>']
+    pages = [layout.format(top, article, bottom) for layout in layouts]
+    df = spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    for r in extraction.extract_pages(df).collect():
+        assert r["text"].split("\n\n") == ["The title", *text], pages[r["page_id"]]
+    assert extraction.extract_pages(df.limit(0)).collect() == []
+
+
 @pytest.mark.parametrize("tag", ["<img alt='Bob's dog'>", "<br \">", "<a title=it's>", "<img alt=\"5\" wide\" src=x>",
                                  "<img title = 'a > b'>", "<a href=/x/?q='>"])
 def test_stray_quotes_swallow_no_text(tag):
@@ -256,6 +271,46 @@ def test_packed_pieces_hold_all_tokens(spark):
         assert end <= 1024
 
 
+def greedy_tiles(a, b, least):
+    """Longest free common runs first, by comparing all places."""
+    free_a, free_b, covered = [True] * len(a), [True] * len(b), 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(a)):
+            for j in range(len(b)):
+                k = 0
+                while i + k < len(a) and j + k < len(b) and a[i + k] == b[j + k] and free_a[i + k] and free_b[j + k]:
+                    k += 1
+                best = max(best, (k, -i, -j))
+        k, i, j = best[0], -best[1], -best[2]
+        if k < least:
+            return covered
+        free_a[i:i + k], free_b[j:j + k], covered = [False] * k, [False] * k, covered + k
+
+
+@pytest.mark.parametrize("hits", [7, 1 << 20])
+def test_tiles_equal_a_plain_search(monkeypatch, hits):
+    monkeypatch.setattr(tiling._common_runs, "__defaults__", (hits,))
+    rng = np.random.default_rng(8)
+    for _ in range(60):
+        part = rng.integers(0, 9, 12)
+        a = np.concatenate([rng.integers(0, 9, 5), part[6:], rng.integers(0, 9, 4), part[:6], [3] * 5]).astype(np.uint64) << np.uint64(9)
+        b = np.concatenate([part, [3] * 7]).astype(np.uint64) << np.uint64(9)
+        tiles = tiling.tile(a, b, 3)
+        assert all((a[i:i + k] == b[j:j + k]).all() and k >= 3 for i, j, k in tiles)
+        places = [j + x for _, j, k in tiles for x in range(k)]
+        assert len(places) == len(set(places))
+        assert abs(len(places) - greedy_tiles(a.tolist(), b.tolist(), 3)) <= 2  # ties may part runs otherwise
+
+
+def test_repeated_words_take_bounded_memory():
+    a, b = np.full(200_000, 7, dtype=np.uint64), np.append(np.full(1023, 7), [1, 2]).astype(np.uint64)
+    tracemalloc.start()
+    assert sum(k for *_, k in tiling.tile(a, b)) == 1023
+    assert tracemalloc.get_traced_memory()[1] < 400e6
+    tracemalloc.stop()
+
+
 def test_licence_notices(spark):
     texts = ["Text.\nReleased under the MIT License.\nMore", "the  licensed UNDER the apache license version 2.0",
              "a licence to print money", *ODD]
