@@ -104,20 +104,25 @@ def link_yield_by_sector(sectors: DataFrame, crawl: DataFrame, base: str = confi
                                 for c in ("seed_pages_found", "company_urls", "report_links")])
 
 
+def company_report_years(crawl: DataFrame, base: str = config.SITE_BASE,
+                         years: Iterable[int] = config.REPORT_YEARS) -> tuple[DataFrame, DataFrame]:
+    """(company_url, year) for every fetched company page and year, and
+    (company_url, year, url) for the report links that name the year."""
+    years = F.array(*[F.lit(y).cast("int") for y in years])
+    pages = ok_pages(crawl).where(F.col("url").contains(config.COMPANY_MARKER)).select("url", "html")
+    wanted = pages.select(F.col("url").alias("company_url")).distinct().select("company_url", F.explode(years).alias("year"))
+    named = F.explode(F.filter(years, lambda y: F.col("resolved_url").contains(y.cast("string")))).alias("year")
+    linked = page_links(pages, base, keep=("url",)).where("is_report").select(
+        F.col("url").alias("company_url"), named, F.col("resolved_url").alias("url")).distinct()
+    return wanted, linked
+
+
 def missing_report_years(crawl: DataFrame, base: str = config.SITE_BASE,
                          years: Iterable[int] = config.REPORT_YEARS) -> DataFrame:
     """(company_url, year) for each fetched company page and each year it has
     no report link for."""
-    years = list(years)
-    pages = ok_pages(crawl).where(F.col("url").contains(config.COMPANY_MARKER)).select("url", "html")
-    company = pages.select(F.col("url").alias("company_url")).distinct()
-    reports = page_links(pages, base, keep=("url",)).where("is_report")
-    covered = (reports.select(F.col("url").alias("company_url"),
-                              F.explode(F.filter(F.array(*[F.lit(y) for y in years]),
-                                                 lambda y: F.col("resolved_url").contains(y.cast("string")))).alias("year"))
-               .distinct())
-    wanted = company.select("company_url", F.explode(F.array(*[F.lit(y) for y in years])).alias("year"))
-    return wanted.join(covered, ["company_url", "year"], "left_anti").select("company_url", F.col("year").cast("int"))
+    wanted, linked = company_report_years(crawl, base, years)
+    return wanted.join(linked, ["company_url", "year"], "left_anti")
 
 
 def latest_snapshot(crawl: DataFrame) -> DataFrame:

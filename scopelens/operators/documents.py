@@ -92,3 +92,19 @@ def disclosure_rates(sector_files: DataFrame, labelled: DataFrame) -> DataFrame:
     found = sector_files.distinct().join(labelled.select("source_file", "year", "label"), "source_file")
     counts = found.groupBy("slug", "year").agg(F.count(F.lit(1)).alias("reports"), F.count_if(F.col("label") == 1).alias("disclosing"))
     return counts.withColumn("share", F.col("disclosing") / F.col("reports"))
+
+
+def disclosure_register(wanted: DataFrame, linked: DataFrame, labelled: DataFrame) -> DataFrame:
+    """(company_url, year, status, reports, read_reports) for every row of ``wanted`` (company_url, year).
+
+    ``linked`` has (company_url, year, source_file), ``labelled`` one row (source_file,
+    label) per report that was read.
+    """
+    files = linked.distinct().join(labelled.select("source_file", "label"), "source_file", "left")
+    counts = files.groupBy("company_url", "year").agg(
+        F.count(F.lit(1)).alias("reports"), F.count("label").alias("read_reports"), F.max("label").alias("best"))
+    status = (F.when(F.col("best") == 1, "discloses").when(F.col("read_reports") > 0, "not_disclosing")
+              .when(F.col("reports") > 0, "unread").otherwise("no_report"))
+    return wanted.join(counts, ["company_url", "year"], "left").select(
+        "company_url", "year", status.alias("status"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("reports", "read_reports")])

@@ -6,17 +6,18 @@ worker and returns a function from a list of normalised texts to an
 inputs cut at 128 tokens). Spark feeds it Arrow batches through
 ``predict_batch_udf`` and caches the loaded encoder per worker.
 
-``onnx_encoder`` builds such a function from an exported ONNX model and a
-``tokenizers`` tokenizer file that the deployment provides.
+``piece_encoder`` builds such a function from a stored ONNX model and its word
+pieces.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from typing import Callable
 
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
@@ -38,25 +39,45 @@ def embed(rows: DataFrame, make_encoder: Callable[[], Callable], text_col: str =
     return rows.withColumn(out_col, udf(normalize_text(F.col(text_col))))
 
 
-def onnx_encoder(model_path: str, tokenizer_path: str, max_length: int = 128) -> Callable[[], Callable]:
-    """Encoder factory for an ONNX text encoder whose first output is the
-    hidden states (batch, tokens, dim); returns the first-token state."""
+def stored_encoder(encoders: DataFrame) -> tuple[list[str], bytes]:
+    """Word pieces and ONNX model of the encoder with the smallest ``encoder_id``."""
+    row = encoders.orderBy("encoder_id").select("vocab", "model").first()
+    if row is None:
+        raise ValueError("no text encoder is stored")
+    return list(row.vocab), bytes(row.model)
+
+
+def piece_encoder(spark: SparkSession, vocab: list[str], model: bytes, max_pieces: int = 128) -> Callable[[], Callable]:
+    """Encoder factory for an ONNX model over word pieces.
+
+    Words are cut from the left into the longest pieces of ``vocab``; later pieces
+    start with ``##``. Texts of equal length go through the model together, so none
+    is padded and no text changes another's vector.
+    """
+    shipped = spark.sparkContext.broadcast((vocab, model))
 
     def make():
         import onnxruntime
-        from tokenizers import Tokenizer
-
-        tok = Tokenizer.from_file(tokenizer_path)
-        tok.enable_truncation(max_length)
-        tok.enable_padding()
-        session = onnxruntime.InferenceSession(model_path)
-        names = {i.name for i in session.get_inputs()}
-
-        def encode(texts):
-            enc = tok.encode_batch(texts)
-            feeds = {"input_ids": np.array([e.ids for e in enc], dtype=np.int64),
-                     "attention_mask": np.array([e.attention_mask for e in enc], dtype=np.int64)}
-            hidden = session.run(None, {k: v for k, v in feeds.items() if k in names})[0]
-            return hidden[:, 0, :]
+        from tokenizers import Tokenizer, models, pre_tokenizers
+
+        pieces, network = shipped.value
+        places = {piece: i for i, piece in enumerate(pieces)}
+        cutter = Tokenizer(models.WordPiece(places, unk_token="[UNK]", max_input_chars_per_word=100))
+        cutter.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = options.inter_op_num_threads = 1
+        session = onnxruntime.InferenceSession(network, options, providers=["CPUExecutionProvider"])
+
+        def encode(texts: list[str]) -> np.ndarray:
+            found, sizes = [None] * len(texts), defaultdict(list)
+            for i, cut in enumerate(cutter.encode_batch(texts, add_special_tokens=False)):
+                ids = [places["[CLS]"], *cut.ids[:max_pieces - 2], places["[SEP]"]]
+                sizes[len(ids)].append((i, ids))
+            for same in sizes.values():
+                ids = np.array([ids for _, ids in same], dtype=np.int64)
+                hidden, = session.run(["last_hidden_state"], {"input_ids": ids, "attention_mask": np.ones_like(ids)})
+                for (i, _), state in zip(same, hidden):
+                    found[i] = state[0]
+            return np.stack(found)
         return encode
     return make

@@ -1,10 +1,9 @@
-"""Per-document work that needs a Python library: fetching URLs over HTTP and
-parsing PDF bytes into page texts.
+"""Per-document work in Python: fetching URLs over HTTP and turning PDF bytes
+into page texts.
 
-Both run inside Spark tasks with ``mapInPandas`` (Arrow batches). The
-library call is a caller-supplied function, so a deployment plugs in its HTTP
-client or PDF parser; a failure becomes an ``error`` value on that row and
-never fails the task.
+Both run inside Spark tasks with ``mapInPandas`` (Arrow batches). A deployment can
+plug in its own HTTP client or PDF reader; a failure becomes an ``error`` value on
+that row and never fails the task.
 """
 
 from __future__ import annotations
@@ -17,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scopelens.functions.links import url_host
+from scopelens.functions.pdf import page_texts
 
-PAGE_SCHEMA = "file_name string, page_no int, text string, error string"
 FETCH_SCHEMA = "url string, status int, content binary, error string"
 
 # An extractor maps PDF bytes to the list of page texts (None for a page
@@ -29,19 +28,23 @@ Extractor = Callable[[bytes], list]
 Fetcher = Callable[[str, float], tuple]
 
 
-def optional_pdf_extractor(content: bytes) -> list:
-    """Page texts with ``pypdf`` when it is installed; otherwise raises."""
-    try:
-        import io
+def read_documents(docs: DataFrame, key: str = "file_name", extractor: Extractor = page_texts) -> DataFrame:
+    """(key, pages, error) from (key, content): the page texts of every document in
+    order, or null and the message of what went wrong."""
 
-        import pypdf
-    except ImportError as exc:
-        raise RuntimeError("no PDF library installed") from exc
-    reader = pypdf.PdfReader(io.BytesIO(content))
-    return [page.extract_text() for page in reader.pages]
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, content in zip(batch[key], batch["content"]):
+                try:
+                    row = (name, extractor(bytes(content) if content is not None else b""), None)
+                except Exception as exc:  # one bad document must not fail the task
+                    row = (name, None, f"{type(exc).__name__}: {exc}")
+                yield pd.DataFrame([row], columns=[key, "pages", "error"])
+
+    return docs.select(key, "content").mapInPandas(run, f"{key} string, pages array<string>, error string")
 
 
-def extract_pages(docs: DataFrame, extractor: Extractor = optional_pdf_extractor) -> DataFrame:
+def extract_pages(docs: DataFrame, extractor: Extractor = page_texts) -> DataFrame:
     """(file_name, page_no, text, error) from (file_name, content).
 
     A document that parses gives one row per page (1-based, text null for a
@@ -49,21 +52,9 @@ def extract_pages(docs: DataFrame, extractor: Extractor = optional_pdf_extractor
     raises gives one row with page_no and text null and the error message;
     none of its pages are kept.
     """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for name, content in zip(batch["file_name"], batch["content"]):
-                try:
-                    pages = extractor(bytes(content) if content is not None else b"")
-                    out.extend((name, i + 1, t, None) for i, t in enumerate(pages))
-                except Exception as exc:  # one bad document must not fail the task
-                    out.append((name, None, None, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(out, columns=["file_name", "page_no", "text", "error"]).astype(
-                {"page_no": "Int32"})
-
-    # PDF bytes vary in size: spread documents evenly before the Python stage.
-    return docs.repartition("file_name").mapInPandas(run, PAGE_SCHEMA)
+    return read_documents(docs, "file_name", extractor).select(
+        "file_name", F.posexplode_outer("pages").alias("place", "text"), "error").select(
+        "file_name", (F.col("place") + 1).alias("page_no"), "text", "error")
 
 
 def fetch_urls(urls: DataFrame, fetcher: Fetcher, timeout: float = 10.0, delay: float = 2.0,

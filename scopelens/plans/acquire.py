@@ -114,6 +114,12 @@ def sector_report_files(spark: SparkSession, tables: str) -> DataFrame:
     return routes.select("slug", links.report_file_name(F.col("url")).alias("source_file")).distinct()
 
 
+def company_report_files(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """Every company page with each report year, and the stored files that its links name for the year."""
+    wanted, linked = crawl.company_report_years(_crawl(spark, tables, ("url", "status", "html")))
+    return wanted, linked.select("company_url", "year", links.report_file_name(F.col("url")).alias("source_file"))
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ---
 # The stored pages write every anchor as <a ... href="...">, so a regular
 # expression over the HTML gives the same hrefs as an HTML parser there.
@@ -245,3 +251,13 @@ SECTOR_FILES_CTE = f"""{_DISCOVER_CTE},
 sector_files AS (
   SELECT DISTINCT slug, {_FILE_NAME_EXPR} AS source_file
   FROM (SELECT slug, report_url AS url FROM hop1 JOIN reports USING (company_url)))"""
+
+COMPANY_FILES_CTE = f"""{_LINKS_CTE},
+wanted AS (
+  SELECT DISTINCT url AS company_url, CAST(y AS INTEGER) AS year
+  FROM crawl_pages, (SELECT unnest(range(2020, 2026)) AS y)
+  WHERE contains(url, '/Company/') AND status = 200 AND html IS NOT NULL),
+company_files AS (
+  SELECT DISTINCT company_url, year, {_FILE_NAME_EXPR} AS source_file
+  FROM (SELECT w.company_url, w.year, c.resolved_url AS url FROM wanted w JOIN classified c
+        ON c.url = w.company_url AND c.status = 200 AND c.is_report AND contains(c.resolved_url, CAST(w.year AS VARCHAR))))"""

@@ -9,10 +9,11 @@ import os
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scopelens import config
+from scopelens.functions.labeling import with_rule_label
 from scopelens.operators import features as FE
 from scopelens.operators import linear as LN
 from scopelens.operators import metrics as M
@@ -20,7 +21,7 @@ from scopelens.operators import models as ML
 from scopelens.operators import networks as NN
 from scopelens.operators import sampling as S
 from scopelens.operators.oversampling import smote_exact, smote_lsh, smote_splits
-from scopelens.plans import reports
+from scopelens.plans import acquire, reports
 from scopelens.plans.excerpts import train_rows, validation_rows
 from scopelens.sources.tables import new_work_dir, read_table
 
@@ -98,19 +99,66 @@ def cross_validated_macro_f1(spark: SparkSession, tables: str) -> DataFrame:
     return tuning_scores(_train_text(spark, tables)).where("chosen").select("model", "c", "mean_f1", "spread")
 
 
+def hashed_fold(key: Column, k: int = 5) -> Column:
+    """A fold below ``k`` that depends on ``key`` alone."""
+    return (F.conv(F.substring(F.md5(F.coalesce(key, F.lit(""))), 1, 8), 16, 10).cast("long") % k).cast("int")
+
+
 def fold_scores_by_source(spark: SparkSession, tables: str) -> DataFrame:
     """Macro-F1 of the text models over folds that keep source files whole and over
     plain folds. The gap between both shows how much repeated excerpts leak."""
     rows = train_rows(spark, tables, ("row_id", "text_excerpt", "label", "original_filename"))
     found = []
     for scheme, key in (("source", F.col("original_filename")), ("row", F.col("row_id").cast("string"))):
-        fold = F.conv(F.substring(F.md5(F.coalesce(key, F.lit(""))), 1, 8), 16, 10).cast("long") % 5
-        found.append(score_folds(rows.withColumn("fold", fold.cast("int")), (1.0,), oversample=False).select(
+        found.append(score_folds(rows.withColumn("fold", hashed_fold(key)), (1.0,), oversample=False).select(
             F.lit(scheme).alias("scheme"), F.col("family").alias("model"), F.col("split").alias("fold"), "rows",
             F.col("f1").alias("macro_f1")))
     return found[0].unionByName(found[1])
 
 
+def held_out_probabilities(rows: DataFrame, C: float = 1.0) -> DataFrame:
+    """(row_id, label, probability): label 1 by a logistic model that learned from the other folds alone.
+
+    ``rows`` has (row_id, text_excerpt, label, fold). Where the other folds hold one
+    label only, that label is certain; where they are empty, both are equally likely.
+    """
+    counts = {r.fold: (r.zeros, r.ones) for r in rows.groupBy("fold").agg(
+        F.count_if(F.col("label") == 0).alias("zeros"), F.count_if(F.col("label") == 1).alias("ones")).collect()}
+    vectors = FE.split_vectors(rows, list(counts)).persist()
+    models = LN.fit_linear(vectors.where("fold != split"), [LN.Fit(fold, "logistic", C) for fold in counts],
+                           config.VOCABULARY_SIZE)
+    probability = 1 / (1 + F.exp(-F.col("margin")))
+    for fold in counts:
+        zeros, ones = (sum(n[label] for other, n in counts.items() if other != fold) for label in (0, 1))
+        if not zeros or not ones:
+            probability = F.when(F.col("split") == fold, 0.5 if zeros == ones else float(ones > 0)).otherwise(probability)
+    return LN.margins(vectors.where("fold = split"), models).select("row_id", "label", probability.alias("probability"))
+
+
+def suspect_training_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored label, rule label and held-out probability of every training row, and whether they disagree."""
+    rows = (train_rows(spark, tables, ("row_id", "text_excerpt", "label", "original_filename")).where("label IN (0, 1)")
+            .withColumn("fold", hashed_fold(F.col("original_filename"))))
+    rule = with_rule_label(rows.select("row_id", "text_excerpt")).select("row_id", F.col("label").alias("rule_label"))
+    against = F.when(F.col("label") == 0, F.col("probability") > 0.5).otherwise(F.col("probability") < 0.5)
+    return held_out_probabilities(rows).join(rule, "row_id").select(
+        "row_id", "label", "rule_label", "probability", against.alias("suspect"))
+
+
+def held_out_scores_by_sector(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of the held-out probabilities per directory sector; reports of no sector are ``unlisted``."""
+    names = train_rows(spark, tables, ("row_id", "original_filename")).select(
+        "row_id", F.concat("original_filename", F.lit(".pdf")).alias("source_file"))
+    rows = suspect_training_labels(spark, tables).select("row_id", "label", "probability").join(names, "row_id")
+    listed = rows.join(acquire.sector_report_files(spark, tables), "source_file", "left").withColumns({
+        "slug": F.coalesce("slug", F.lit("unlisted")), "prediction": (F.col("probability") > 0.5).cast("int")})
+    scores = listed.groupBy("slug").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1).alias("disclosing"),
+        F.avg(F.abs(F.col("probability") - F.col("label"))).alias("mean_error"), *M.cell_counts())
+    accuracy, _, _, f1 = M.macro_from_counts()
+    return scores.select("slug", "rows", "disclosing", "mean_error", accuracy, f1)
+
+
 def train_oversampled(train: DataFrame, validation: DataFrame, folder: str, seed: int = 42) -> DataFrame:
     """Both text models fitted with synthetic minority rows, saved under ``folder``, and their validation scores."""
     features = ML.text_features().fit(train)

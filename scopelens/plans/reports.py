@@ -11,6 +11,7 @@ from scopelens import config
 from scopelens.functions import labeling as LB
 from scopelens.operators import documents, sampling
 from scopelens.operators.excerpts import first_disclosure_year_by_company as first_year
+from scopelens.operators.passages import missed_disclosures
 from scopelens.plans import acquire
 from scopelens.sources import text_files as TF
 from scopelens.sources.tables import new_work_dir, read_table
@@ -67,6 +68,11 @@ def label_report_files(spark: SparkSession, tables: str) -> DataFrame:
     return documents.label_texts(_texts(spark, tables)).drop("listing_exchange")
 
 
+def label_report_files_by_layout(spark: SparkSession, tables: str) -> DataFrame:
+    """The labelled rows with the ticker as company name and the exchange code as exchange."""
+    return documents.label_texts(_texts(spark, tables), layout="exchange_first").drop("listing_exchange")
+
+
 def disclosure_counts_by_exchange_year(spark: SparkSession, tables: str) -> DataFrame:
     """Reports per listing exchange, year, label and rule reason."""
     return documents.disclosure_counts(documents.label_texts(_texts(spark, tables)))
@@ -103,6 +109,18 @@ def disclosure_rate_by_sector(spark: SparkSession, tables: str) -> DataFrame:
     return documents.disclosure_rates(acquire.sector_report_files(spark, tables), _labelled_page_texts(spark, tables))
 
 
+def company_disclosure_register(spark: SparkSession, tables: str) -> DataFrame:
+    """Per company page and report year: whether a report discloses, or why that is unknown."""
+    return documents.disclosure_register(*acquire.company_report_files(spark, tables), _labelled_page_texts(spark, tables))
+
+
+def find_missed_disclosures(spark: SparkSession, tables: str) -> DataFrame:
+    """Per report: passages that disclose outside the one excerpt that its label rests on."""
+    texts = documents.assemble_texts(_pages(spark, tables)).select("source_file", "text")
+    labelled = LB.with_rule_label(LB.with_excerpt(texts)).withColumnRenamed("label", "excerpt_label")
+    return missed_disclosures(labelled)
+
+
 def build_balanced_dataset(spark: SparkSession, tables: str, seed: int = 42,
                            cap: int = config.CLASS_CAP, minimum: int = config.MIN_FILES) -> DataFrame:
     """The shuffled, class-balanced training dataset from the report texts.
@@ -282,3 +300,39 @@ excerpted AS (SELECT path, file_name, {excerpt_sql()} AS text_excerpt FROM posit
 labelled AS (SELECT path AS source_file, {_meta_sql(3, 3)} AS year, {_LABEL} AS label FROM excerpted)
 SELECT slug, year, count(*) AS reports, CAST(sum(label) AS BIGINT) AS disclosing, sum(label) / count(*) AS share
 FROM sector_files JOIN labelled USING (source_file) GROUP BY ALL"""
+
+COMPANY_DISCLOSURE_REGISTER_SQL = f"""WITH {acquire.COMPANY_FILES_CTE}, {_ASSEMBLED_CTE},
+lowered AS (SELECT source_file AS path, file_name, text, {lower_sql('text')} AS low FROM assembled),
+anchored AS (SELECT *, {_ANCHOR_SQL} AS anchor FROM lowered),
+positioned AS (SELECT *, CAST(instr(low, anchor) - 1 AS BIGINT) AS p FROM anchored),
+excerpted AS (SELECT path, file_name, {excerpt_sql()} AS text_excerpt FROM positioned),
+labelled AS (SELECT path AS source_file, {_LABEL} AS label FROM excerpted)
+SELECT company_url, year,
+       CASE WHEN max(label) = 1 THEN 'discloses' WHEN count(label) > 0 THEN 'not_disclosing'
+            WHEN count(source_file) > 0 THEN 'unread' ELSE 'no_report' END AS status,
+       count(source_file) AS reports, count(label) AS read_reports
+FROM wanted LEFT JOIN company_files USING (company_url, year) LEFT JOIN labelled USING (source_file) GROUP BY ALL"""
+
+LABEL_REPORT_FILES_BY_LAYOUT_SQL = f"""WITH {_LABELLED_CTE}
+SELECT path, CASE WHEN regexp_matches(original_filename || '.txt', '{_P1}') THEN exchange ELSE company_name END AS company_name,
+       CASE WHEN regexp_matches(original_filename || '.txt', '{_P1}') THEN company_name ELSE exchange END AS exchange,
+       year, text_excerpt, label, reason, original_filename FROM labelled"""
+
+# The passage that opens at each occurrence of the first anchor keyword.
+_PASSAGE_LABEL = rule_sql("passage")[0]
+FIND_MISSED_DISCLOSURES_SQL = f"""WITH {_ASSEMBLED_CTE},
+lowered AS (SELECT source_file, text, {lower_sql('text')} AS low FROM assembled),
+anchored AS (SELECT *, {_ANCHOR_SQL} AS anchor FROM lowered),
+positioned AS (SELECT *, CAST(instr(low, anchor) - 1 AS BIGINT) AS p FROM anchored),
+own AS (SELECT source_file, {_LABEL} AS excerpt_label FROM (SELECT source_file, {excerpt_sql()} AS text_excerpt FROM positioned)),
+parts AS (SELECT source_file, text, low, string_split(low, 'scope') AS part FROM lowered),
+places AS (
+  SELECT source_file, text, low, unnest(range(1, len(part))) AS i, part FROM parts),
+opened AS (
+  SELECT source_file, text, low, i,
+         CAST(list_sum([length(x) for x in part[1:i]]) + 5 * (i - 1) AS BIGINT) AS p FROM places),
+cut AS (SELECT source_file, i, {excerpt_sql()} AS passage FROM opened),
+judged AS (SELECT source_file, i, passage, {_PASSAGE_LABEL} AS label FROM cut)
+SELECT source_file, excerpt_label, count(i) AS passages, count(*) FILTER (label = 1) AS disclosing,
+       excerpt_label = 0 AND count(*) FILTER (label = 1) > 0 AS missed, arg_min(passage, i) FILTER (label = 1) AS evidence
+FROM own LEFT JOIN judged USING (source_file) GROUP BY source_file, excerpt_label"""

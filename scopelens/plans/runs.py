@@ -12,6 +12,10 @@ jobs of its stage and writes the results under ``out_dir``:
 * ``run_assembly`` - one text per report from extracted pages.
 * ``run_labelling`` - the gated, balanced training dataset as CSV, with
   undecodable files written to a quarantine table.
+* ``run_folder_labelling`` - the same from a real folder of report PDFs or text
+  files, with one text file per PDF and a table of the files that failed.
+* ``run_folder_training`` - the three models trained on a folder of report PDFs.
+* ``run_label_review`` - training rows that a held-out model contradicts, as CSV.
 * ``run_training`` - validated CSV inputs, all model families, the saved
   winner, per-model reports and confusion matrices, and the JSON summary.
 * ``run_scoring`` - predictions of a saved model for every readable report.
@@ -28,8 +32,9 @@ from pyspark.sql import functions as F
 
 from scopelens import config
 from scopelens.operators import metrics as M
-from scopelens.plans import acquire, models, reports
-from scopelens.sources import sinks
+from scopelens.plans import acquire, excerpts, models, pdf_folder, reports
+from scopelens.sources import sinks, text_files
+from scopelens.sources.tables import read_table
 
 log = logging.getLogger("scopelens")
 
@@ -91,6 +96,59 @@ def run_labelling(spark: SparkSession, tables: str, out_dir: str, seed: int = 42
     return sinks.read_labelled_csv(spark, path).count()
 
 
+def _folder_pdfs(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Texts of the PDFs in a folder, also written as files; those that failed go to a table."""
+    listing = text_files.list_folder(spark, folder, "*.pdf").withColumn("pdf_id", F.xxhash64("path"))
+    texts = pdf_folder.pdf_texts(listing)
+    failed = texts.where("error IS NOT NULL").select("path", "error")
+    sinks.write_keyed_table(failed, os.path.join(out_dir, "failed_pdfs"))
+    if not failed.isEmpty():
+        log.warning("%d PDFs could not be read; see %s", failed.count(), os.path.join(out_dir, "failed_pdfs"))
+    sinks.write_text_files(texts.where("error IS NULL"), os.path.join(out_dir, "texts"))
+    return texts
+
+
+def run_folder_labelling(spark: SparkSession, folder: str, out_dir: str, kind: str = "pdf", seed: int = 42,
+                         minimum: int = config.MIN_FILES) -> Optional[int]:
+    """The balanced dataset of a real folder, ``kind`` being ``pdf`` or ``txt``; returns
+    the rows written, or None if there are too few files."""
+    if kind == "pdf":
+        texts = _folder_pdfs(spark, folder, out_dir)
+    else:
+        texts = text_files.read_text_files(text_files.list_folder(spark, folder, "*.txt"))
+    rows = os.path.join(out_dir, "labelled")
+    sinks.write_keyed_table(pdf_folder.labelled_reports(texts), rows)
+    balanced = pdf_folder.balanced_reports(spark.read.parquet(rows), seed, minimum=minimum)
+    if balanced.isEmpty():
+        log.warning("fewer than %d readable files in %s; no dataset written", minimum, folder)
+        return None
+    path = os.path.join(out_dir, "dataset")
+    sinks.write_dataset(pdf_folder.drawn_rows(balanced, seed), path)
+    return sinks.read_labelled_csv(spark, path).count()
+
+
+def run_folder_training(spark: SparkSession, folder: str, tables: str, out_dir: str) -> DataFrame:
+    """Models trained on the PDFs of a folder, judged on the stored validation set; the
+    chosen one, its scores and the run summary are written."""
+    rows = pdf_folder.labelled_reports(_folder_pdfs(spark, folder, out_dir))
+    scores, summary = pdf_folder.train_from_reports(
+        spark, rows, excerpts.validation_rows(spark, tables), read_table(spark, tables, "text_encoder"),
+        os.path.join(out_dir, "models"))
+    if summary is not None:
+        sinks.write_keyed_table(scores, os.path.join(out_dir, "metrics"))
+        sinks.write_summary_json(summary, os.path.join(out_dir, "summary"))
+    return scores
+
+
+def run_label_review(spark: SparkSession, tables: str, out_dir: str) -> int:
+    """Writes the suspect training rows, strongest contradiction first; returns their number."""
+    suspects = models.suspect_training_labels(spark, tables).where("suspect")
+    texts = excerpts.train_rows(spark, tables, ("row_id", "original_filename", "text_excerpt"))
+    path = os.path.join(out_dir, "label_review")
+    sinks.write_dataset(suspects.join(texts, "row_id").orderBy(F.desc(F.abs(F.col("probability") - 0.5)), "row_id"), path)
+    return sinks.read_labelled_csv(spark, path).count()
+
+
 def _with_row_ids(df: DataFrame, needed: bool) -> DataFrame:
     if "row_id" in df.columns:
         return df.withColumn("row_id", F.col("row_id").cast("long"))

@@ -45,6 +45,21 @@ def write_keyed_table(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").parquet(path)
 
 
+def write_text_files(texts: DataFrame, folder: str) -> None:
+    """One UTF-8 file per row of (file_name, text), written by the tasks into a shared
+    folder. A repeated task writes the same files again."""
+    def write(rows):
+        from pyarrow import fs
+
+        store, base = fs.FileSystem.from_uri(folder)
+        store.create_dir(base, recursive=True)
+        for row in rows:
+            with store.open_output_stream(f"{base}/{row.file_name}") as out:
+                out.write(row.text.encode())
+
+    texts.select("file_name", "text").foreachPartition(write)
+
+
 def write_summary_json(summary: DataFrame, path: str) -> None:
     """The one-row summary as one JSON object per line."""
     summary.coalesce(1).write.mode("overwrite").json(path)

@@ -38,6 +38,9 @@ CASES = {
     "assemble_report_texts": (reports.assemble_report_texts, reports.ASSEMBLE_REPORT_TEXTS_SQL),
     "page_extraction_quality": (reports.page_extraction_quality, reports.PAGE_EXTRACTION_QUALITY_SQL),
     "disclosure_counts_from_pages": (reports.disclosure_counts_from_pages, reports.DISCLOSURE_COUNTS_FROM_PAGES_SQL),
+    "company_disclosure_register": (reports.company_disclosure_register, reports.COMPANY_DISCLOSURE_REGISTER_SQL),
+    "label_report_files_by_layout": (reports.label_report_files_by_layout, reports.LABEL_REPORT_FILES_BY_LAYOUT_SQL),
+    "find_missed_disclosures": (reports.find_missed_disclosures, reports.FIND_MISSED_DISCLOSURES_SQL),
     "keyword_flags": (excerpts.keyword_flags, excerpts.KEYWORD_FLAGS_SQL),
     "rule_label_excerpts": (excerpts.rule_label_excerpts, excerpts.RULE_LABEL_EXCERPTS_SQL),
     "rule_vs_stored_labels": (excerpts.rule_vs_stored_labels, excerpts.RULE_VS_STORED_LABELS_SQL),
