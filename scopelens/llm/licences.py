@@ -40,13 +40,14 @@ NAMES = {
     "BSL-1.0": ("the Boost Software License, Version 1.0",),
     "Artistic-2.0": ("the Artistic License 2.0",),
     "WTFPL": ("the WTFPL",),
+    "OFL-1.1": ("the SIL Open Font License, Version 1.1", "the SIL Open Font License 1.1", "the OFL 1.1"),
 }
 _GNU = (("GPL", "General", ("2", "3")), ("LGPL", "Lesser General", ("2.1", "3")), ("AGPL", "Affero General", ("3",)))
 for _id, _name, _versions in _GNU:
     for _v in _versions:
         _long = _v if "." in _v else f"{_v}.0"
         _names = [f"the GNU {_name} Public License, version {_v}", f"the GNU {_name} Public License v{_long}",
-                  f"the GNU {_id} v{_v}", f"the {_id}v{_v}", f"{_id} {_long}"]
+                  f"the GNU {_id} v{_v}", f"the {_id}v{_v}", f"{_id}v{_v}", f"{_id} {_long}"]
         NAMES[f"{_id}-{_long}-only"] = (*_names, f"{_names[0]} only")
         NAMES[f"{_id}-{_long}-or-later"] = (*[f"{n} or later" for n in _names], f"{_names[0]} or any later version",
                                             f"{_names[0]}, or (at your option) any later version")
@@ -61,7 +62,9 @@ for _id, _name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), (
 # Sentences that put a work under a named licence.
 STATEMENTS = ("Released under {}.", "Licensed under {}.", "Distributed under {}.", "Available under {}.",
               "This work is licensed under {}.", "This project is licensed under {}.",
-              "This project is licensed under the terms of {}.", "This software is released under {}.")
+              "This project is licensed under the terms of {}.", "This software is released under {}.",
+              "This library is licensed under {}.", "This software is licensed under {}.",
+              "Under the terms of {}.", "The code is {} licensed.")
 IDENTIFIERS = ("SPDX-License-Identifier: {}", "License: {}")
 
 _HEADER = ("{0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} Public License "
@@ -108,6 +111,9 @@ PASSAGES = (
     ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
              "and to alter it and redistribute it freely, subject to the following restrictions:"),
     ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("MIT OR Apache-2.0", "Dual licensed under MIT and Apache-2.0."),
+    ("MIT OR Apache-2.0", "Licensed under either of the Apache License, Version 2.0 or the MIT license at your option."),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
 )
 
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
