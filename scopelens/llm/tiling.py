@@ -108,7 +108,7 @@ class TestItems:
 
     def __init__(self, items: list[tuple[int, str]], least: int = MIN_TILE):
         self.least = least
-        self.items = [(key, words) for key, text in items if len(words := word_hashes(text, lower=True))]
+        self.items = [(key, words) for key, text in items if len(words := word_hashes(text, plain=True))]
         self.short = [(key, words) for key, words in self.items if len(words) < least]
         seeds = [windows(words, least) for _, words in self.items]
         values = np.concatenate([np.zeros(0, dtype=np.uint64), *seeds])
@@ -120,7 +120,7 @@ class TestItems:
 
     def matches(self, text: str | None, coverage: float) -> Iterator[tuple[int, int, int, int]]:
         """(item, its words, words covered, tiles) for the items that a text covers enough."""
-        words = word_hashes(text, lower=True)
+        words = word_hashes(text, plain=True)
         for key, item in self.short:
             if len(item) <= len(words) and windows(item, len(item))[0] in windows(words, len(item)):
                 yield key, len(item), len(item), 1
@@ -163,7 +163,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, coverage: flo
                        least: int = MIN_TILE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document and test item that it gives away.
 
-    Words are compared in lower case. Null and empty texts give nothing, and an
+    Words are compared in lower case and without ASCII punctuation. Null and empty texts give nothing, and an
     item under ``least`` words must occur whole. Test items are handed to the
     tasks block by block, so a large test set costs passes, not memory.
     """

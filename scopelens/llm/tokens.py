@@ -15,6 +15,10 @@ SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
+#: Lower case, and ASCII punctuation as white space.
+PLAIN = LOWER.copy()
+PLAIN[[i for i in range(0x21, 0x7F) if not chr(i).isalnum()]] = 0x20
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
@@ -69,10 +73,11 @@ def windows(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def word_hashes(text: str | None, lower: bool = False) -> np.ndarray:
+def word_hashes(text: str | None, lower: bool = False, plain: bool = False) -> np.ndarray:
+    """A hash per word, in lower case if wanted; ``plain`` also parts words at punctuation."""
     data = text_bytes(text)
-    if lower:
-        data = LOWER[data]
+    if lower or plain:
+        data = (PLAIN if plain else LOWER)[data]
     return span_hashes(data, *word_spans(data))
 
 

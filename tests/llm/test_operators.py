@@ -318,6 +318,24 @@ def test_licence_notices(spark):
     assert [(r["doc_id"], r["licence"], r["line"]) for r in sorted(found)] == [(0, "MIT", 1), (1, "Apache-2.0", 0)]
 
 
+@pytest.mark.parametrize("text,licence", [
+    ("Code is MIT licensed.", "MIT"), ("licensed under GPLv3", "GPL-3.0-only"), ("This library is licensed under GPLv3.", "GPL-3.0-only"),
+    ("Use it under the terms of the MIT license.", "MIT"), ("Dual licensed under MIT and Apache-2.0.", "MIT OR Apache-2.0"),
+    ("This Font Software is licensed under the SIL Open Font License, Version 1.1.", "OFL-1.1"),
+    ("The driver is licensed under state law.", None), ("MIT researchers licensed the code to a company.", None),
+    ("Under the terms of the contract, he left.", None)])
+def test_short_licence_notices(text, licence):
+    assert [n[0] for n in licences.Scanner().scan(text)] == ([licence] if licence else [])
+
+
+def test_copied_items_with_other_punctuation_are_found():
+    words = "which of these rivers flows through the old town before it meets the sea near harbour".split()
+    item = tiling.TestItems([(1, " ".join(words) + "?")])
+    copy = " ".join(w + "," * (i % 4 == 3) for i, w in enumerate(words))
+    assert [hit[0] for hit in item.matches(f"Intro. \"{copy.upper()}\" End.", 0.9)] == [1]
+    assert not list(item.matches("?! ... ,,, --", 0.1)) and not list(tiling.TestItems([(1, "?!")]).matches("?!", 0.1))
+
+
 def test_licence_lines_of_stored_documents(spark, tables_small):
     lines = {line for r in spark.read.parquet(f"{tables_small}/documents.parquet").select("text").collect()
              for line in (r["text"] or "").split("\n") if re.search(r"\b(licen[sc]ed|released) under\b", line, re.I)}
