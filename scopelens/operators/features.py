@@ -46,23 +46,22 @@ def fit_vocabulary(term_counts: DataFrame, n_docs, size: int = config.VOCABULARY
     return ranked.select("term", F.col("rank").cast("int"), "tf", "df", idf.alias("idf"))
 
 
-def approx_vocabulary(term_counts: DataFrame, size: int = config.VOCABULARY_SIZE, support: float = 1e-4) -> DataFrame:
-    """(term, tf_estimate) for up to ``size`` frequent terms without counting
-    every distinct term.
-
-    Pass 1 keeps a bounded frequent-item summary per partition (Spark's
-    ``freqItems``, at most 1/support counters each) over term occurrences,
-    which finds every term whose share exceeds ``support``. Pass 2 counts
-    only those candidates. Terms below the support share are not returned,
-    so every returned term is a true frequent term with its exact count.
+def approx_vocabulary(term_counts: DataFrame, size: int = config.VOCABULARY_SIZE, tracked: int = 1 << 16) -> DataFrame:
+    """(term, tf_estimate) for the ``size`` most frequent terms without counting every distinct term.
+
+    Pass 1 merges frequent-item sketches of ``tracked`` counters, which miss no term
+    with more than about 3.5 / ``tracked`` of all occurrences. Below that, terms count
+    as equally rare, and one from each of some hash buckets makes up the number. Pass 2
+    counts the terms found, about ``tracked`` at most. While the distinct terms fit the
+    sketch, the result is exact.
     """
-    occurrences = term_counts.select("term", F.explode(F.array_repeat(F.col("term"), F.col("count"))).alias("t"))
-    cand = occurrences.stat.freqItems(["t"], support).select(F.explode("t_freqItems").alias("term"))
-    total = term_counts.agg(F.sum("count").alias("n")).select("n").scalar()
-    counted = (term_counts.join(F.broadcast(cand), "term", "left_semi")
+    occurrences = term_counts.select(F.explode(F.array_repeat(F.col("term"), F.col("count"))).alias("term"))
+    named = occurrences.select(F.expr(f"approx_top_k(term, {tracked * 3 // 4}, {tracked})").alias("top")).select(
+        F.explode("top.item").alias("term"))
+    rare = term_counts.groupBy(F.pmod(F.xxhash64("term"), F.lit(4 * size))).agg(F.min("term").alias("term")).select("term")
+    counted = (term_counts.join(F.broadcast(named.union(rare)), "term", "left_semi")
                .groupBy("term").agg(F.sum("count").cast("long").alias("tf_estimate")))
-    return (counted.where(F.col("tf_estimate") >= total * F.lit(support))
-            .orderBy(F.desc("tf_estimate"), F.asc("term")).limit(size))
+    return counted.orderBy(F.desc("tf_estimate"), F.asc("term")).limit(size)
 
 
 def tfidf_long(term_counts: DataFrame, vocabulary: DataFrame, keys: Sequence[str] = ("split", "row_id")) -> DataFrame:

@@ -3,8 +3,8 @@
 Draws come from a 64-bit hash of (seed, key), so they do not depend on how
 rows are partitioned. Ranking a whole class in one window would put the
 class in one task; instead rows are ranked inside hash buckets and each
-bucket's offset (from a small per-bucket count table) is added, which gives
-the same global order as sorting the class by (bucket, hash, key).
+bucket's offset (from a small per-bucket count table) is added. Buckets are
+ranges of the hash, so the order is that of the hash, whatever their number.
 """
 
 from __future__ import annotations
@@ -45,7 +45,8 @@ def ranked_within(df: DataFrame, group: str, key: str, seed: int, buckets: int =
     # One row per group reaches the driver.
     largest = sizes0.agg(F.max("_n")).first()[0] or 0
     b = int(min(MAX_BUCKETS, max(buckets, math.ceil(largest / rows_per_bucket))))
-    tagged = tagged.withColumn("_b", F.pmod(F.col("_h"), F.lit(b)))
+    # Buckets are ranges of the hash, so the order is the same for any number of them.
+    tagged = tagged.withColumn("_b", F.floor((F.col("_h") / 2.0 ** 64 + 0.5) * b))
     local = tagged.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_b").orderBy("_h", key)))
     sizes = tagged.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(

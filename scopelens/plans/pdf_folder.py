@@ -143,7 +143,9 @@ def train_from_reports(spark: SparkSession, rows: DataFrame, validation: DataFra
     summary, reports of one label only an error.
     """
     folder = new_work_dir(spark, "reports")
-    rows.withColumn("row_id", F.xxhash64("path")).write.parquet(folder)
+    # Places in a seeded order of the paths serve as row ids.
+    (sampling.ranked_within(rows.withColumn("all", F.lit(0)), "all", "path", seed=42).drop("all")
+     .withColumnRenamed("rank", "row_id").write.parquet(folder))
     train = spark.read.parquet(folder)
     counts = {r.label: r["count"] for r in train.groupBy("label").count().collect()}
     total = sum(counts.values())

@@ -18,7 +18,8 @@ jobs of its stage and writes the results under ``out_dir``:
 * ``run_label_review`` - training rows that a held-out model contradicts, as CSV.
 * ``run_training`` - validated CSV inputs, all model families, the saved
   winner, per-model reports and confusion matrices, and the JSON summary.
-* ``run_scoring`` - predictions of a saved model for every readable report.
+* ``run_scoring`` - predictions of a saved model for every readable report;
+  ``run_registered_scoring`` takes the model of the training run in use.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from scopelens import config
 from scopelens.operators import metrics as M
 from scopelens.plans import acquire, excerpts, models, pdf_folder, reports
+from scopelens.sources import register as run_register
 from scopelens.sources import sinks, text_files
 from scopelens.sources.tables import read_table
 
@@ -158,9 +160,10 @@ def _with_row_ids(df: DataFrame, needed: bool) -> DataFrame:
 
 
 def run_training(spark: SparkSession, train_csv: str, validation_csv: str, out_dir: str,
-                 vectors: Optional[DataFrame] = None) -> DataFrame:
+                 vectors: Optional[DataFrame] = None, register: Optional[str] = None) -> DataFrame:
     """Trains from labelled CSVs (validated for label and text_excerpt);
-    ``vectors`` (row_id, split, embedding) adds the network family."""
+    ``vectors`` (row_id, split, embedding) adds the network family. With a
+    ``register``, scoring there uses this run once all its outputs are written."""
     train = _with_row_ids(sinks.read_labelled_csv(spark, train_csv), vectors is not None)
     val = _with_row_ids(sinks.read_labelled_csv(spark, validation_csv), vectors is not None)
     lab = F.expr("try_cast(label as int)")
@@ -183,6 +186,8 @@ def run_training(spark: SparkSession, train_csv: str, validation_csv: str, out_d
     sinks.write_keyed_table(metrics, os.path.join(out_dir, "metrics"))
     sinks.write_summary_json(summary, os.path.join(out_dir, "summary"))
     log.info("best model %s saved at %s", best, path)
+    if register:
+        run_register.use_run(spark, register, out_dir)
     return spark.read.json(os.path.join(out_dir, "summary"))
 
 
@@ -190,3 +195,9 @@ def run_scoring(spark: SparkSession, tables: str, model_path: str, out_dir: str)
     scores = models.score_reports_with_saved_model(spark, tables, model_path)
     sinks.write_keyed_table(scores, os.path.join(out_dir, "scores"))
     return spark.read.parquet(os.path.join(out_dir, "scores")).count()
+
+
+def run_registered_scoring(spark: SparkSession, tables: str, register: str, out_dir: str) -> int:
+    """``run_scoring`` with the best text model of the registered training run."""
+    run_dir = run_register.run_in_use(spark, register)
+    return run_scoring(spark, tables, os.path.join(run_dir, "models", models.TEXT_MODEL), out_dir)

@@ -234,6 +234,14 @@ def test_approx_vocabulary_within_bounds(spark, tables_small):
         assert abs(r.tf_estimate - tf[r.term]) <= 0.001 * total and tf[r.term] >= floor
 
 
+def test_approx_vocabulary_is_full_when_all_terms_are_equally_rare(spark):
+    terms = spark.range(5000).select(F.format_string("t%05d", "id").alias("term"), F.lit(1).alias("count"))
+    assert [r.term for r in FE.approx_vocabulary(terms).collect()] == [f"t{i:05d}" for i in range(600)]
+    often = terms.unionByName(spark.range(50).select(F.format_string("t%05d", F.col("id") * 99).alias("term"), F.lit(400).alias("count")))
+    found = {r.term: r.tf_estimate for r in FE.approx_vocabulary(often, 100, tracked=1024).collect()}
+    assert len(found) == 100 and all(found[f"t{i * 99:05d}"] == 401 for i in range(50))
+
+
 def test_network_beats_majority_baseline(spark, tables_small):
     pred = models.fit_mlp_classifier(spark, tables_small).toPandas()
     tr, _va = models._labelled_vectors(spark, tables_small)

@@ -4,10 +4,11 @@ files exist."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from scopelens.plans import excerpts, runs
-from scopelens.sources import sinks
+from scopelens.sources import register, sinks
 
 
 def test_discovery_downloads_assembly_write(spark, tables_small, caplog):
@@ -46,10 +47,20 @@ def test_training_from_csv_saves_model_and_summary(spark, tables_small):
     sinks.write_dataset(excerpts.train_rows(spark, tables_small).withColumn("label", F.col("label").cast("string"))
                         .unionByName(bad, allowMissingColumns=True), train_csv)
     sinks.write_dataset(excerpts.validation_rows(spark, tables_small), val_csv)
-    summary = runs.run_training(spark, train_csv, val_csv, out).first()
+    summary = runs.run_training(spark, train_csv, val_csv, out, register=out).first()
     assert summary.best_model in ("logistic", "svm")
     assert 0 <= summary.f1 <= 1
     assert summary.files_used_for_training == excerpts.train_rows(spark, tables_small).count()
     assert os.path.isdir(os.path.join(out, "models", "best_model"))
     assert [r.label for r in spark.read.parquet(os.path.join(out, "quarantine", "train")).collect()] == ["Not a label"]
     assert runs.run_scoring(spark, tables_small, os.path.join(out, "models", "best_model"), out) > 0
+    assert runs.run_registered_scoring(spark, tables_small, out, os.path.join(out, "registered")) > 0
+
+
+def test_register_names_the_last_run_and_nothing_before_the_first(spark, tables_small):
+    folder = tempfile.mkdtemp()
+    with pytest.raises(FileNotFoundError):
+        runs.run_registered_scoring(spark, tables_small, folder, folder)
+    for run in ("/models/first", "/models/second ü"):
+        register.use_run(spark, folder, run)
+        assert register.run_in_use(spark, folder) == run

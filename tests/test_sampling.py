@@ -96,3 +96,10 @@ def test_ranked_within_is_a_permutation(spark):
     ranked = S.ranked_within(df, "g", "k", seed=5, buckets=16).toPandas()
     for _g, part in ranked.groupby("g"):
         assert sorted(part["rank"]) == list(range(1, len(part) + 1))
+
+
+def test_draws_do_not_depend_on_the_number_of_buckets(spark):
+    rows = spark.range(500).select(F.col("id").alias("row_id"), (F.col("id") % 2).cast("int").alias("label"))
+    ranks = [{r.row_id: r["rank"] for r in S.ranked_within(rows, "label", "row_id", 7, buckets=b, rows_per_bucket=n).collect()}
+             for b, n in ((1, 1000), (64, 1000), (1, 3))]
+    assert ranks[0] == ranks[1] == ranks[2]
