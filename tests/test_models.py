@@ -190,6 +190,23 @@ def test_equal_distances_go_to_the_smaller_ids(spark):
     assert near == {1: [2, 3], 2: [1, 3]} | {i: [1, 2] for i in range(3, 13)}
 
 
+def test_sparse_rows_have_the_neighbours_of_dense_ones(spark):
+    # Sixty rows of four kinds: most distances are ties between copies.
+    kinds = [[0.0, 0.5, 0.0, 0.5], [0.25, 0.0, 0.0, 0.0], [0.0, 0.5, 0.25, 0.5], [0.0, 0.0, 0.0, 0.0]]
+    points = [(0, i, kinds[i * i % 7 % 4]) for i in range(60)]
+    packed = [(g, i, [float(j) for j, x in enumerate(v) if x] + [x for x in v if x]) for g, i, v in points]
+    near = []
+    for rows, size in ((points, None), (packed, 4)):
+        frame = spark.createDataFrame(rows, "grp int, id long, vec array<double>")
+        near.append(sorted(map(tuple, block_knn(frame.withColumnRenamed("id", "qid"), frame.withColumnRenamed("id", "rid"),
+                                                k=2, block_rows=16, size=size).collect())))
+    vectors = {i: np.array(v) for _, i, v in points}
+    brute = [(i, j, d, rank) for i, x in vectors.items() for rank, (d, j) in enumerate(
+        sorted((float(np.linalg.norm(x - z)), j) for j, z in vectors.items() if j != i)[:2], 1)]
+    assert near[0] == near[1]
+    assert [(i, j, rank) for i, j, _, rank in near[1]] == sorted((i, j, rank) for i, j, _, rank in brute)
+
+
 def test_approx_quantiles_within_rank_error(spark, tables_small):
     got = excerpts.approx_excerpt_length_quantiles(spark, tables_small).toPandas().set_index("label")
     rows = excerpts.train_rows(spark, tables_small, ("text_excerpt", "label")).toPandas().dropna()
