@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark import keyword_only
 import numpy as np
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector, Vectors
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from scopelens import config
 from scopelens.functions.text import normalize_text, terms as term_array
-from scopelens.operators.features import fit_vocabulary
+from scopelens.operators.features import fit_vocabulary, tfidf_model
 from scopelens.operators.linear import Fit, fit_linear, sparse_columns
 
 
@@ -73,15 +72,6 @@ class TfidfFeaturizer(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadabl
         return tfidf_model([r.term for r in vocabulary], [r.idf for r in vocabulary], col, self.getOutputCol())
 
 
-def tfidf_model(terms: list[str], idf: list[float], input_col: str = "terms", output_col: str = "features") -> PipelineModel:
-    """Built-in stages that turn terms into TF-IDF vectors of length one over a given vocabulary."""
-    return PipelineModel(stages=[
-        CountVectorizerModel.from_vocabulary(terms or ["\u0000"], inputCol=input_col, outputCol=output_col + "_tf"),
-        ElementwiseProduct(scalingVec=Vectors.dense(idf or [0.0]), inputCol=output_col + "_tf", outputCol=output_col + "_raw"),
-        Normalizer(p=2.0, inputCol=output_col + "_raw", outputCol=output_col),
-    ])
-
-
 class LinearModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Adds ``margin``, ``probability`` of label 1 (null for SVMs) and ``prediction`` to rows with ``features``."""
 
@@ -125,9 +115,8 @@ class BalancedLinear(Estimator, HasLabelCol, DefaultParamsReadable, DefaultParam
 
     def _fit(self, dataset: DataFrame) -> LinearModel:
         fit = Fit(0, self.getOrDefault(self.family), self.getOrDefault(self.C))
-        values = vector_to_array("features")
-        size = dataset.select(F.size(values)).first()
-        rows = dataset.select(F.lit(0).alias("split"), F.col(self.getLabelCol()).alias("label"), *sparse_columns(values))
+        size = dataset.select(F.size(vector_to_array("features"))).first()
+        rows = dataset.select(F.lit(0).alias("split"), F.col(self.getLabelCol()).alias("label"), *sparse_columns(F.col("features")))
         found = fit_linear(rows, [fit], size[0] if size else 1)[fit]
         return LinearModel(family=fit.family, weights=found[:-1].tolist(), offset=float(found[-1]))
 

@@ -2,11 +2,13 @@
 against a brute-force neighbour search, approximate statistics within their
 error bounds, and held-out quality against the majority baseline."""
 
+import pickle
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
@@ -93,6 +95,16 @@ def test_fits_of_several_splits_equal_single_fits(spark):
         assert np.allclose(alone, together[fit], atol=1e-5)
 
 
+def test_fits_send_no_matrices_to_the_driver(spark, monkeypatch):
+    sent, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: sent.append(collect(rdd)) or sent[-1])
+    rows = [(0, i % 2, [i % 7, 7 + i % 5], [1.0, 0.5]) for i in range(60)]
+    LN.fit_linear(spark.createDataFrame(rows, "split int, label int, indices array<int>, values array<double>"),
+                  [LN.Fit(0, "logistic", 1.0)], 200)
+    # A gradient and a step have 201 numbers each, a Hessian 201 times as many.
+    assert sent and max(len(pickle.dumps(found)) for found in sent) < 10 * 8 * 201
+
+
 def test_split_vectors_learn_from_the_other_folds(spark, tables_small):
     rows = models._train_text(spark, tables_small).withColumn("fold", (F.col("row_id") % 3).cast("int"))
     vectors = FE.split_vectors(rows, [0, 1, 2]).where("split = 1").toPandas().set_index("row_id")
