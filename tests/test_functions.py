@@ -130,3 +130,10 @@ def test_hrefs_equal_those_of_an_html_parser(spark):
 def test_links_without_a_value_and_inside_text(spark):
     assert _one(spark, L.extract_hrefs, '<a href>x</a><textarea><a href="/no"></textarea><title><a href=/no></title>'
                                         '<a title="see href=/x" href="/y"><!-- <a href=/no>') == ["", "/y"]
+
+
+def test_terms_extract_the_tokens_once(spark):
+    rows = spark.createDataFrame([("scope three of the emissions",), ("a",), (None,)], "v string")
+    found = rows.select(T.terms(F.col("v"), ("of", "the")).alias("o"))
+    assert [r.o for r in found.collect()] == [["scope", "three", "emissions", "scope three", "three emissions"], [], None]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
