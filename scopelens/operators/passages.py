@@ -5,15 +5,13 @@ from __future__ import annotations
 import re
 from typing import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from scopelens import config
 from scopelens.functions.labeling import with_rule_label
 
 NOT_WHITE = re.compile(r"\S")
-ROWS_PER_BATCH = 4096
 
 
 def passages(text: str, keyword: str, window: int = config.EXCERPT_WINDOW, cap: int = config.EXCERPT_CAP) -> Iterator[str]:
@@ -41,23 +39,16 @@ def missed_disclosures(texts: DataFrame, keyword: str = config.ANCHOR_KEYWORDS[0
 
     ``texts`` has (source_file, text, excerpt_label). Passages are labelled by the
     rule; ``evidence`` is the first that discloses. Tasks send on counts and one passage per text.
+    Python takes texts in batches of a few megabytes, however many there are.
     """
-    def cut(batches):
-        rows = []
-        pack = lambda: pd.DataFrame(rows, columns=["source_file", "excerpt_label", "place", "passage"]).astype({"place": "Int64"})
-        for batch in batches:
-            for name, label, text in zip(batch["source_file"], batch["excerpt_label"], batch["text"]):
-                rows.append((name, label, None, None))
-                for place, passage in enumerate(passages(text, keyword)):
-                    rows.append((name, label, place, passage))
-                    if len(rows) >= ROWS_PER_BATCH:
-                        yield pack()
-                        rows = []
-        if rows:
-            yield pack()
-
-    found = texts.select("source_file", "excerpt_label", "text").mapInPandas(
-        cut, "source_file string, excerpt_label int, place long, passage string")
+    def cut(row: Row) -> Iterator[tuple]:
+        yield row.source_file, row.excerpt_label, None, None
+        for place, passage in enumerate(passages(row.text, keyword)):
+            yield row.source_file, row.excerpt_label, place, passage
+
+    found = texts.sparkSession.createDataFrame(
+        texts.select("source_file", "excerpt_label", "text").rdd.flatMap(cut),
+        "source_file string, excerpt_label int, place long, passage string", verifySchema=False)
     discloses = F.col("place").isNotNull() & (F.col("label") == 1)
     counted = with_rule_label(found, "passage").groupBy("source_file", "excerpt_label").agg(
         F.count("place").alias("passages"), F.count_if(discloses).alias("disclosing"),

@@ -12,6 +12,7 @@ from scopelens.functions import labeling as LB
 from scopelens.functions import links as L
 from scopelens.functions import text as T
 from scopelens.operators.documents import text_file_name
+from scopelens.operators.passages import missed_disclosures
 
 
 def _one(spark, col, value, typ="string"):
@@ -137,3 +138,13 @@ def test_terms_extract_the_tokens_once(spark):
     found = rows.select(T.terms(F.col("v"), ("of", "the")).alias("o"))
     assert [r.o for r in found.collect()] == [["scope", "three", "emissions", "scope three", "three emissions"], [], None]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
+def test_passages_do_not_wait_for_thousands_of_texts(spark):
+    texts = spark.createDataFrame([("a.pdf", "We cut emissions. Scope 3 emissions were reported.", 0), ("b.pdf", "Nothing.", 0)],
+                                  "source_file string, text string, excerpt_label int")
+    found = missed_disclosures(texts)
+    # Arrow batches hold up to 10,000 whole reports.
+    assert "InPandas" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.source_file: (r.passages, r.evidence) for r in found.collect()} == {
+        "a.pdf": (1, "Scope 3 emissions were reported."), "b.pdf": (0, None)}
