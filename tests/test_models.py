@@ -16,6 +16,7 @@ from scopelens.operators import features as FE
 from scopelens.operators import linear as LN
 from scopelens.operators import models as ML
 from scopelens.operators import networks as NN
+from scopelens.operators import oversampling
 from scopelens.operators.oversampling import block_knn, smote_exact, smote_lsh, smote_splits
 from scopelens.plans import excerpts, models
 
@@ -195,6 +196,19 @@ def test_smote_rows_on_neighbour_segments(spark, tables_small, variant):
         assert hits >= 0.9 * len(syn)
 
 
+def test_clusters_stay_few_enough_for_the_driver(spark, monkeypatch):
+    asked = []
+    class Noted(oversampling.KMeans):
+        def __init__(self, k, **rest):
+            asked.append(k)
+            super().__init__(k=2, **rest)
+    monkeypatch.setattr(oversampling, "KMeans", Noted)
+    rows = spark.range(4100).select(F.col("id").alias("row_id"), (F.col("id") % 41 < 20).cast("int").alias("label"),
+                                    F.array(F.rand(1), F.rand(2)).alias("embedding"))
+    smote_lsh(rows, cluster_rows=1)
+    assert asked == [1000]
+
+
 def test_equal_distances_go_to_the_smaller_ids(spark):
     rows = spark.createDataFrame([(0, i, [0.5, 0.25]) for i in range(1, 13)], "grp int, id long, vec array<double>")
     found = block_knn(rows.withColumnRenamed("id", "qid"), rows.withColumnRenamed("id", "rid"), k=2).collect()
