@@ -132,6 +132,15 @@ def test_synthetic_rows_even_out_every_split(spark):
         assert any(abs(np.linalg.norm(e - few[i]) + np.linalg.norm(e - few[j]) - d) < 1e-9 for i in few for d, j in near[i])
 
 
+def test_draws_are_not_broadcast(spark):
+    rows = [(0, i, int(i < 5), [0, 1], [1.0 + i, 2.0]) for i in range(20)]
+    made = smote_splits(spark.createDataFrame(
+        rows, "split int, row_id long, label int, indices array<int>, values array<double>"), 2)
+    plan = made._jdf.queryExecution().optimizedPlan().toString()
+    # Small tables stand on the right of their joins; the draws, one per synthetic row, on the left.
+    assert "rightHint=(strategy=broadcast)" in plan and "leftHint" not in plan
+
+
 def test_roundtrip_predictions_identical(spark, tables_small):
     df = models.model_roundtrip_check(spark, tables_small).toPandas()
     assert len(df) == excerpts.validation_rows(spark, tables_small).count()
